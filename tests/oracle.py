@@ -1,0 +1,87 @@
+"""Compare a Spark result with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["txn_lines", "txn_vectors", "questions", "stmt_files", "mapping_overrides",
+          "category_rules", "accounts"]
+
+
+def data_dir(scale: str) -> str:
+    root = os.environ["TEST_DATA_DIR"]
+    return os.path.join(root, scale)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(v)
+    if isinstance(v, decimal.Decimal):
+        return decimal.Decimal(v).normalize()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return int(v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, "" if x is None else (str(type(x)), str(x) if not isinstance(x, float) else f"{x:.6e}")) for x in row)
+
+
+def rows_equal(a, b, rel=1e-9, abs_=1e-9) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=abs_):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def spark_rows(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql):
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same_rows(df, con, sql, float_cols_ok=True):
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    # Floats are compared with a tolerance, so sort on the other columns.
+    def key(r):
+        return tuple((x is None, "" if x is None or isinstance(x, float) else str(x)) for x in r)
+    got.sort(key=key)
+    want.sort(key=key)
+    bad = [(g, w) for g, w in zip(got, want) if not rows_equal(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
