@@ -52,3 +52,39 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the working root for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``txnspark`` importable in the Python workers.
+
+    Jobs that run Python on executors (``mapInPandas`` scans) need the
+    package there.  A cluster normally installs it or passes ``--py-files``;
+    when the workers cannot import it, the package is zipped once per
+    application into the working root and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import pathlib
+    import zipfile
+
+    root = pathlib.Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(root.rglob("*.py")):
+            zf.write(f, f.relative_to(root.parent).as_posix())
+    target = pathlib.Path(_local_path(work_root(spark))) / "_pyfiles"
+    target.mkdir(parents=True, exist_ok=True)
+    zpath = target / f"txnspark-{app}-{uuid.uuid4().hex[:8]}.zip"
+    zpath.write_bytes(buf.getvalue())
+    sc.addPyFile(str(zpath))
+    _SHIPPED.add(app)
+
+
+def _local_path(uri: str) -> str:
+    return uri[len("file:"):] if uri.startswith("file:") else uri
