@@ -441,3 +441,11 @@ TOP_HITS_SQL = HITS_CTE_SQL + """
 SELECT question_id, CAST(position AS INTEGER) AS position, tx_id, date, description, amount FROM (
   SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY amount DESC, rank) AS position
   FROM hits) WHERE position <= 5"""
+
+
+INDEX_STATS_SQL = with_ledger("""
+SELECT encoder, count(*) AS documents, (list(tx_id ORDER BY row_seq))[1:3] AS sample_ids,
+       first(date ORDER BY row_seq) AS first_date,
+       first(description ORDER BY row_seq) AS first_description,
+       first(amount ORDER BY row_seq) AS first_amount
+FROM idx GROUP BY encoder""", _INDEX_CTE)
