@@ -449,3 +449,51 @@ SELECT encoder, count(*) AS documents, (list(tx_id ORDER BY row_seq))[1:3] AS sa
        first(description ORDER BY row_seq) AS first_description,
        first(amount ORDER BY row_seq) AS first_amount
 FROM idx GROUP BY encoder""", _INDEX_CTE)
+
+
+# ------------------------------------------------------- approximate search
+
+def vector_cells(spark: SparkSession, tables_dir: str, cells: int | None = None) -> DataFrame:
+    """Partition the index vectors into cells by k-means: one row per index
+    row with its ``cell_id`` and its squared distance to the cell centre."""
+    from txnspark.operators.vector_cells import fit_cells
+
+    idx = indexed(spark, tables_dir)
+    assigned, centers = fit_cells(idx, cells)
+    spark_centers = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cell_id int, centroid array<double>")
+    from txnspark.operators.vector_cells import _sq_distance
+    return assigned.join(F.broadcast(spark_centers), "cell_id").select(
+        "tx_id", "line_id", F.col("cell_id").cast("int").alias("cell_id"),
+        _sq_distance(F.col("centroid"), F.col("embedding")).alias("distance_to_centre"))
+
+
+def knn_join_approx(spark: SparkSession, tables_dir: str, nprobe: int | None = None) -> DataFrame:
+    """Approximate filtered k nearest indexed rows per question, probing only
+    the nearest k-means cells; distances of returned rows are exact."""
+    from txnspark.operators.vector_cells import nearest_approx
+
+    idx = _with_tx_num(indexed(spark, tables_dir))
+    filters = question_filters_of(tables.questions(spark, tables_dir), True)
+    near = nearest_approx(idx, filters, nprobe)
+    ids = idx.select(F.col("row_seq").alias("tx_num"), "tx_id")
+    return near.join(ids, "tx_num").select("question_id", "rank", "tx_id", "distance")
+
+
+def embed_text(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
+    """Encode every ledger document and every question text with one encoder.
+
+    Returns ``(kind, item_id, encoder, embedding)`` with kind ``document``
+    (item_id is the tx_id) or ``question`` (the question id).  The built-in
+    hashing encoder runs in the JVM; pass a real sentence encoder through
+    :func:`txnspark.functions.encoders.encode_with` for semantic vectors.
+    """
+    name = hashing_encoder_name(dim)
+    t = ledger_frame(spark, tables_dir)
+    docs = t.select(F.lit("document").alias("kind"), F.col("tx_id").alias("item_id"),
+                    document(t).alias("text"))
+    qs = tables.questions(spark, tables_dir).select(
+        F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("item_id"), "text")
+    both = docs.unionByName(qs)
+    return both.select("kind", "item_id", F.lit(name).alias("encoder"),
+                       hashing_embedding("text", dim).alias("embedding"))
