@@ -226,7 +226,11 @@ def finish_strict(kept: DataFrame) -> DataFrame:
     """Sequence, clean and enrich de-duplicated strict rows."""
     order = [F.col("date").asc(), F.col("description").asc_nulls_first(), F.col("amount").asc(),
              F.col("account_id").asc()]
-    numbered = number_rows(kept, order, "row_seq")
+    return enrich_strict(number_rows(kept, order, "row_seq"))
+
+
+def enrich_strict(numbered: DataFrame) -> DataFrame:
+    """Clean the text and add calendar fields, file name and Credit/Debit."""
     cal = calendar_columns("date")
     return numbered.select(
         "row_seq", "account_id", "file_id", "record_no", "date",
