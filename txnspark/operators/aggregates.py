@@ -59,20 +59,33 @@ def category_table(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     ).withColumn("average_amount", rounded_mean("total_amount", "transactions"))
 
 
-def most_frequent_value(df: DataFrame, keys: list[str], value: str,
-                        out: str, count_name: str = "occurrences") -> DataFrame:
-    """Per group the non-null ``value`` occurring in most rows; ties go to the
-    smallest value.  Groups whose values are all null get null and count 0.
-
-    Counting (group, value) pairs is a combinable aggregate, so a very
-    popular value is pre-counted on the map side and never gathered into
-    one task.
+def category_report(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Category table and top merchant in one pass over ``df``.
+
+    One grouping-sets aggregate computes, from a single scan, the
+    (category, description) counts and the per-category total, count and
+    spread; a second, small aggregate over that result picks each
+    category's figures and its most frequent non-null description (ties to
+    the smallest).  Both steps pre-aggregate before their shuffle.
     """
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")))
-    best = counted.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("__n")).alias("neg"), F.col(value).alias("v"))).alias("__b"))
-    groups = df.select(*keys).distinct()
-    return (groups.join(best, keys, "left")
-            .select(*keys, F.col("__b.v").alias(out),
-                    F.coalesce(-F.col("__b.neg"), F.lit(0)).cast("long").alias(count_name)))
+    by = list(by or [])
+    keys = [*by, "category"]
+    sets = df.groupingSets([[*keys, "description"], keys], *keys, "description").agg(
+        F.grouping_id().alias("__gid"),
+        F.sum("amount").alias("__total"),
+        F.count(F.lit(1)).alias("__n"),
+        F.stddev_samp("amount").alias("__sd"))
+    whole = F.col("__gid") == 1
+    detail = (F.col("__gid") == 0) & F.col("description").isNotNull()
+    out = sets.groupBy(*keys).agg(
+        F.max(F.when(whole, F.col("__total"))).cast(TOTAL).alias("total_amount"),
+        F.max(F.when(whole, F.col("__n"))).alias("transactions"),
+        F.max(F.when(whole, F.col("__sd"))).alias("__sd"),
+        F.min(F.when(detail, F.struct((-F.col("__n")).alias("neg"), F.col("description").alias("v"))))
+        .alias("__best"))
+    return out.select(
+        *keys, "total_amount", "transactions",
+        rounded_mean("total_amount", "transactions").alias("average_amount"),
+        F.coalesce(F.col("__sd"), F.lit(0.0)).alias("std_dev"),
+        F.col("__best.v").alias("top_merchant"),
+        F.coalesce(-F.col("__best.neg"), F.lit(0)).cast("long").alias("occurrences"))

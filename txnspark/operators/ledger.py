@@ -100,8 +100,18 @@ def enrich(kept: DataFrame) -> DataFrame:
     )
 
 
-def build_ledger(lines: DataFrame) -> DataFrame:
-    """The clean transaction ledger from raw statement lines."""
+def build_ledger(lines: DataFrame, sequenced: bool = True) -> DataFrame:
+    """The clean transaction ledger from raw statement lines.
+
+    ``sequenced=False`` leaves ``row_seq`` and ``tx_id`` null and skips the
+    global date-order numbering (a range shuffle and a checkpoint); jobs that
+    only aggregate or filter the ledger use it.
+    """
     kept = dedupe(valid_lines(lines.select(
         "line_id", "account_id", "source_file", "posted_at", "description", "amount")))
-    return enrich(sequence_by_date(kept)).select(*LEDGER_COLUMNS)
+    if sequenced:
+        kept = sequence_by_date(kept)
+    else:
+        kept = kept.withColumn("row_seq", F.lit(None).cast("long")) \
+            .withColumn("tx_id", F.lit(None).cast("string"))
+    return enrich(kept).select(*LEDGER_COLUMNS)

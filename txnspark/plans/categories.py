@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnspark.functions.money import TOTAL
 from txnspark.functions.rules import BASIC_RULES, DETAILED_RULES, STANDARD_RULES, categorize, rule_set
 from txnspark.functions.text import trim_ws
-from txnspark.operators.aggregates import category_table, most_frequent_value
+from txnspark.operators.aggregates import category_report, category_table
 from txnspark.plans.ledger import ledger_frame
 from txnspark.plans.sql import categorize_sql, with_ledger
 from txnspark.sources import tables
@@ -20,7 +20,7 @@ MAX_CUSTOM_RULES = 20_000
 
 def categorized(spark: SparkSession, tables_dir: str, rules: str = "detailed") -> DataFrame:
     """The ledger with a ``category`` column under a built-in rule set."""
-    t = ledger_frame(spark, tables_dir)
+    t = ledger_frame(spark, tables_dir, sequenced=False)
     return t.withColumn("category", categorize("description", rules))
 
 
@@ -83,7 +83,7 @@ def categorize_with_rules(df: DataFrame, rules: DataFrame, description: str = "d
 
 def categorize_custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ledger line's category under every user-defined rule set."""
-    t = ledger_frame(spark, tables_dir).select("line_id", "description")
+    t = ledger_frame(spark, tables_dir, sequenced=False).select("line_id", "description")
     rules = tables.category_rules(spark, tables_dir)
     return categorize_with_rules(t, rules).select("rule_set", "line_id", "category")
 
@@ -135,8 +135,8 @@ CATEGORY_SUMMARY_SQL = with_ledger(
 
 def category_top_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent cleaned description in each detailed category."""
-    cats = categorized(spark, tables_dir, "detailed")
-    return most_frequent_value(cats, ["category"], "description", "top_merchant")
+    report = category_report(categorized(spark, tables_dir, "detailed"))
+    return report.select("category", "top_merchant", "occurrences")
 
 
 CATEGORY_TOP_MERCHANT_SQL = with_ledger("""
@@ -156,15 +156,12 @@ def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where did the money go: per detailed category the signed total, count,
     rounded mean, top merchant and spread, ascending by total.
 
-    The ledger is categorised once; the totals and the merchant counts are
-    two aggregates over that one scan.
+    One scan of the ledger feeds a grouping-sets aggregate that yields both
+    the category figures and the merchant counts.
     """
-    cats = categorized(spark, tables_dir, "detailed")
-    table = category_table(cats)
-    merchants = most_frequent_value(cats, ["category"], "description", "top_merchant")
-    return (table.join(merchants, "category")
-            .select("category", "total_amount", "transactions", "average_amount",
-                    "top_merchant", "std_dev")
+    report = category_report(categorized(spark, tables_dir, "detailed"))
+    return (report.select("category", "total_amount", "transactions", "average_amount",
+                          "top_merchant", "std_dev")
             .orderBy("total_amount", "category"))
 
 
@@ -175,10 +172,8 @@ FROM summary s LEFT JOIN merchants m USING (category)""", _CATEGORY_TABLE)
 
 def category_summary_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detailed category table for every account in one job."""
-    cats = categorized(spark, tables_dir, "detailed")
-    table = category_table(cats, ["account_id"])
-    merchants = most_frequent_value(cats, ["account_id", "category"], "description", "top_merchant")
-    return table.join(merchants, ["account_id", "category"]).select(
+    report = category_report(categorized(spark, tables_dir, "detailed"), ["account_id"])
+    return report.select(
         "account_id", "category", "total_amount", "transactions", "average_amount", "top_merchant")
 
 

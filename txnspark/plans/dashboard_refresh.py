@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnspark.functions.money import TOTAL
 from txnspark.functions.rules import categorize
-from txnspark.operators.aggregates import category_table, expense_sum, income_sum, most_frequent_value, overview
+from txnspark.operators.aggregates import category_report, expense_sum, income_sum, overview
 from txnspark.plans.dashboard import in_period
 from txnspark.plans.ledger import ledger_frame
 from txnspark.session import fresh_folder
@@ -34,8 +34,7 @@ def refresh(ledger: DataFrame, preset: str, as_of, out: str) -> DataFrame:
     monthly = period.groupBy("month").agg(F.sum("amount").cast(TOTAL).alias("net_amount"),
                                           F.count(F.lit(1)).alias("transactions"),
                                           income_sum().alias("income"), expense_sum().alias("expenses"))
-    cats = category_table(period).join(
-        most_frequent_value(period, ["category"], "description", "top_merchant"), "category")
+    cats = category_report(period)
     write_table(head, f"{out}/headline")
     write_table(daily, f"{out}/daily")
     write_table(monthly, f"{out}/monthly")
@@ -71,5 +70,5 @@ def refresh(ledger: DataFrame, preset: str, as_of, out: str) -> DataFrame:
 def analytics_dashboard(spark: SparkSession, tables_dir: str, preset: str = "All Time",
                         as_of=None, out_path: str | None = None) -> DataFrame:
     """Refresh the whole dashboard for a period; returns its figures."""
-    return refresh(ledger_frame(spark, tables_dir), preset, as_of,
+    return refresh(ledger_frame(spark, tables_dir, sequenced=False), preset, as_of,
                    out_path or fresh_folder(spark, "dashboard"))

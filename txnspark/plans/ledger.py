@@ -20,9 +20,11 @@ from txnspark.sources import tables
 from txnspark.sources.sinks import write_partitioned
 
 
-def ledger_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger computed from ``txn_lines`` (lazy; nothing is written)."""
-    return L.build_ledger(tables.txn_lines(spark, tables_dir))
+def ledger_frame(spark: SparkSession, tables_dir: str, sequenced: bool = True) -> DataFrame:
+    """The ledger computed from ``txn_lines`` (nothing is written to the
+    output).  Jobs that never show ``row_seq``/``tx_id`` pass
+    ``sequenced=False`` and skip the date-order numbering."""
+    return L.build_ledger(tables.txn_lines(spark, tables_dir), sequenced)
 
 
 def loaded_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
