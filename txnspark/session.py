@@ -62,13 +62,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``txnspark`` importable in the Python workers.
 
     Jobs that run Python on executors (``mapInPandas`` scans) need the
-    package there.  A cluster normally installs it or passes ``--py-files``;
-    when the workers cannot import it, the package is zipped once per
-    application into the working root and added with ``addPyFile``.
+    package there.  Clusters that install it can turn this off with
+    ``spark.txnspark.shipPackage=false``; otherwise the package is zipped once
+    per application into the shared working root (through Hadoop's file
+    system API, so any cluster file system works) and added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or spark.conf.get("spark.txnspark.shipPackage", "true") == "false":
         return
     import io
     import pathlib
@@ -79,13 +81,14 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in sorted(root.rglob("*.py")):
             zf.write(f, f.relative_to(root.parent).as_posix())
-    target = pathlib.Path(_local_path(work_root(spark))) / "_pyfiles"
-    target.mkdir(parents=True, exist_ok=True)
-    zpath = target / f"txnspark-{app}-{uuid.uuid4().hex[:8]}.zip"
-    zpath.write_bytes(buf.getvalue())
-    sc.addPyFile(str(zpath))
+    target = f"{work_root(spark)}/_pyfiles/txnspark-{app}-{uuid.uuid4().hex[:8]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
-
-
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri

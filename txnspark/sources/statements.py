@@ -33,16 +33,26 @@ def extension(path) -> Column:
     return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
 
 
-def admit(files: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """``(file_id, path, extension, status, reader)``: too_large first, then
-    admitted for csv, txt and xlsx, else unsupported.  Content is not read."""
+def _reader_by_extension() -> Column:
     ext = extension("path")
     reader = F.lit(None).cast("string")
     for e, r in reversed(list(READERS.items())):
         reader = F.when(ext == e, F.lit(r)).otherwise(reader)
+    return reader
+
+
+def admitted_reader(cap: int = DEFAULT_CAP) -> Column:
+    """The reader of an admitted file (csv, text or xlsx), else null."""
+    return F.when(F.col("length") <= cap, _reader_by_extension())
+
+
+def admit(files: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """``(file_id, path, extension, status, reader)``: too_large first, then
+    admitted for csv, txt and xlsx, else unsupported.  Content is not read."""
+    reader = _reader_by_extension()
     status = (F.when(F.col("length") > cap, "too_large")
               .when(reader.isNotNull(), "admitted").otherwise("unsupported"))
-    return files.select("file_id", "path", ext.alias("extension"), status.alias("status"),
+    return files.select("file_id", "path", extension("path").alias("extension"), status.alias("status"),
                         F.when(status == "admitted", reader).alias("reader"))
 
 
@@ -116,16 +126,19 @@ def parse(files: DataFrame, cap: int = DEFAULT_CAP, partitions: int | None = Non
     """Parse every admitted file: ``(file_id, record_no, header, cells, error)``.
 
     Row ``record_no = 0`` exists for every admitted file and holds its header
-    (null when unreadable) and error; rows from 1 are data records.  Files
-    are spread over tasks by ``file_id`` so one task never holds more than a
-    few capped files.
+    (null when unreadable) and error; rows from 1 are data records.  When the
+    file table arrives in fewer partitions than the cluster has cores, files
+    are spread over tasks by ``file_id``; otherwise the scan's own splits are
+    kept and no file bytes are shuffled.  Arrow batches hold few files, since
+    each file is up to the size cap.
     """
     spark = files.sparkSession
     ship_package(spark)
-    admitted = admit(files, cap).where(F.col("status") == "admitted").select("file_id", "reader")
     n = partitions or spark.sparkContext.defaultParallelism
-    todo = (files.select("file_id", "content").join(admitted, "file_id")
-            .repartition(n, "file_id"))
+    todo = files.select("file_id", "content", admitted_reader(cap).alias("reader")) \
+        .where(F.col("reader").isNotNull())
+    if todo.rdd.getNumPartitions() < n:
+        todo = todo.repartition(n, "file_id")
     return todo.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
