@@ -41,9 +41,3 @@ def clean_strict(c) -> Column:
     """The multi-file loader's cleaning: trimmed, then upper-cased by full
     Unicode case mapping (``ß`` becomes ``SS``)."""
     return F.upper(trim_ws(c))
-
-
-def blank_to_null(c) -> Column:
-    """Trim, and turn an empty result into null."""
-    t = trim_ws(c)
-    return F.when(t == "", F.lit(None).cast("string")).otherwise(t)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txnspark.functions.dates import LENIENT, STRICT, calendar_columns, parse_date
 from txnspark.functions.money import MONEY, TOTAL, exact_mean, parse_amount
 from txnspark.functions.money import net_debit_credit as credit_minus_debit
-from txnspark.functions.text import blank_to_null, clean_strict, has_visible
+from txnspark.functions.text import clean_lenient, clean_strict, has_visible
 from txnspark.operators import mapping as M
 from txnspark.operators.sequence import number_rows
 from txnspark.plans.ledger import income_expense_label
@@ -317,7 +317,7 @@ def lenient_rows(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
     cells = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e["value"])))
     rows = recs.select(
         "file_id", "record_no", date.alias("date"),
-        blank_to_null(_cell("description_pos")).alias("description"),
+        clean_lenient(_cell("description_pos")).alias("description"),
         amount.cast(MONEY).alias("amount"), cells.alias("cells"), has_date.alias("__has_date"))
     rows = rows.where(~F.col("__has_date") | (F.col("date").isNotNull() & F.col("amount").isNotNull()))
     return rows.select("file_id", "record_no", "date", "description", "amount",
