@@ -148,3 +148,74 @@ def test_strict_ingest_matches_plain_python(spark, scale):
     assert got == want_rows
     st = {r.file_id: (r.status, r.n_rows) for r in I.ingest_status(spark, d).collect()}
     assert st == want_status
+
+
+LENIENT = {"date": ["date"],
+           "description": ["description", "desc", "memo", "transaction", "details", "payee", "merchant",
+                           "reference"],
+           "amount": ["amount", "value", "sum", "total"],
+           "debit": ["debit", "withdrawal", "outgoing", "expense"],
+           "credit": ["credit", "deposit", "incoming", "income"]}
+
+
+def date_lenient(raw):
+    if raw is None:
+        return None
+    t = strip(raw)
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+    if m:
+        a, b, y = map(int, m.groups())
+        return stamp(y, a, b) or stamp(y, b, a)
+    return date_strict(raw)
+
+
+def brute_lenient(tables_dir):
+    files = pd.read_parquet(f"{tables_dir}/stmt_files.parquet")
+    ov = pd.read_parquet(f"{tables_dir}/mapping_overrides.parquet")
+    choice = {(r.file_id, r.role): r.column_name for r in ov.itertuples()}
+    out = set()
+    for f in files.itertuples():
+        name = f.path.rsplit("/", 1)[-1]
+        ext = name.rsplit(".", 1)[-1].lower() if "." in name else ""
+        if f.length > CAP or ext not in ("csv", "txt", "xlsx"):
+            continue
+        recs, err = rows_of(bytes(f.content), ext)
+        if err or not recs:
+            continue
+        header = ["" if h is None else h for h in recs[0]]
+        low = [h.lower() for h in header]
+        pos = {r: role(low, LENIENT[r]) for r in LENIENT}
+        for r in ("date", "description", "amount"):
+            c = choice.get((f.file_id, r))
+            if c is not None and strip(c) != "":
+                hits = [i for i, h in enumerate(header) if strip(h).lower() == strip(c).lower()]
+                if hits:
+                    pos[r] = hits[0]
+        if pos["description"] is None or (pos["amount"] is None and (pos["debit"] is None or pos["credit"] is None)):
+            continue
+        for no, r in enumerate(recs[1:], start=1):
+            cells = [(v if v != "" else None) for v in r[:len(header)]] + [None] * (len(header) - len(r))
+            d = date_lenient(cells[pos["date"]]) if pos["date"] is not None else None
+            if pos["amount"] is not None:
+                a = amount(cells[pos["amount"]])
+            else:
+                a = (amount(cells[pos["credit"]]) or Decimal("0.00")) - (amount(cells[pos["debit"]]) or Decimal("0.00"))
+            if pos["date"] is not None and (d is None or a is None):
+                continue
+            desc = cells[pos["description"]]
+            kind = "Income" if a is not None and a > 0 else "Expense" if a is not None and a < 0 else "Zero"
+            mapping = {}
+            for h, v in zip(header, cells):
+                mapping[h] = v
+            out.add((f.file_id, no, d, None if desc is None else strip(desc), a, kind,
+                     tuple(sorted(mapping.items(), key=lambda kv: kv[0]))))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lenient_ingest_matches_plain_python(spark, scale):
+    d = oracle.data_dir(scale)
+    got = {(r.file_id, r.record_no, r.date, r.description, r.amount, r.transaction_type,
+            tuple(sorted(r.cells.items(), key=lambda kv: kv[0])))
+           for r in I.ingest_statement_lenient(spark, d).collect()}
+    assert got == brute_lenient(d)
