@@ -20,10 +20,22 @@ from txnspark.sources import tables
 from txnspark.sources.sinks import write_partitioned
 
 
+LEDGER_PATH_CONF = "spark.txnspark.ledgerPath"
+
+
 def ledger_frame(spark: SparkSession, tables_dir: str, sequenced: bool = True) -> DataFrame:
-    """The ledger computed from ``txn_lines`` (nothing is written to the
-    output).  Jobs that never show ``row_seq``/``tx_id`` pass
-    ``sequenced=False`` and skip the date-order numbering."""
+    """The ledger every dashboard and search job starts from.
+
+    When the session sets ``spark.txnspark.ledgerPath`` to a ledger written
+    by :func:`standardize_feed_strict`, that table is read (with partition
+    pruning on ``year``) instead of rebuilding the ledger from the feed, so
+    a cluster builds it once per refresh.  Otherwise it is computed from
+    ``txn_lines``; jobs that never show ``row_seq``/``tx_id`` pass
+    ``sequenced=False`` and skip the date-order numbering.
+    """
+    written = spark.conf.get(LEDGER_PATH_CONF, None)
+    if written:
+        return spark.read.parquet(written).select(*L.LEDGER_COLUMNS)
     return L.build_ledger(tables.txn_lines(spark, tables_dir), sequenced)
 
 
