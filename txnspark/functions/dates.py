@@ -127,3 +127,21 @@ def within_days(day: Column, start, end) -> Column:
     if end is not None:
         cond = cond & (day <= end)
     return cond
+
+
+def timestamp_window(ts, start, end, year_col: str | None = None) -> Column:
+    """``start <= to_date(ts) <= end`` written on the raw timestamp
+    (``ts >= start`` and ``ts < end + 1 day``) so Parquet can skip row
+    groups, plus an optional redundant year range for partition pruning.
+    ``None`` bounds are open; ``start > end`` keeps nothing."""
+    t = col_(ts)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (t >= F.to_timestamp_ntz(start.cast("date")))
+        if year_col:
+            cond = cond & (F.col(year_col) >= F.year(start))
+    if end is not None:
+        cond = cond & (t < F.to_timestamp_ntz(F.date_add(end.cast("date"), 1)))
+        if year_col:
+            cond = cond & (F.col(year_col) <= F.year(end))
+    return cond
