@@ -67,3 +67,41 @@ def test_ledger_stream_restarts_between_batches(spark):
     assert same_rows(got, LG.ledger_frame(spark, d))
     monthly = spark.read.parquet(f"{root}/monthly").select(*SL.MONTHLY_COLUMNS)
     assert same_rows(monthly, D.monthly_summary_by_account(spark, d), ())
+
+
+def split_into_files(df, order_col, n):
+    out = tempfile.mkdtemp(prefix="split-", dir="/tmp")
+    df.repartitionByRange(n, order_col).sortWithinPartitions(order_col).write.parquet(out + "/all")
+    return out + "/all"
+
+
+def test_files_stream_in_several_batches_equals_batch_ingest(spark):
+    from txnspark.plans import ingest as I
+    from txnspark.streaming import files as SF
+
+    d = oracle.data_dir("sf0.01")
+    source = split_into_files(tables.stmt_files(spark, d), "modified_at", 4)
+    root = tempfile.mkdtemp(prefix="files-stream-", dir="/tmp")
+    SF.run_files_stream(spark, source, root, table=None, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{root}/transactions").select(*I.TX_COLUMNS)
+    want = I.ingest_statements_strict(spark, d)
+    assert same_rows(got, want, ("row_seq",))
+    assert got.select("row_seq").distinct().count() == got.count()
+    status = spark.read.parquet(f"{root}/status")
+    assert status.select("file_id").distinct().count() == status.count() == tables.stmt_files(spark, d).count()
+
+
+def test_question_stream_in_several_batches_equals_batch_search(spark):
+    from txnspark.plans import search as S
+    from txnspark.streaming import questions as SQ
+
+    d = oracle.data_dir("sf0.01")
+    source = split_into_files(tables.questions(spark, d), "asked_at", 3)
+    root = tempfile.mkdtemp(prefix="q-stream-", dir="/tmp")
+    S.build_search_index(spark, d, f"{root}/index")
+    SQ.run_questions_stream(spark, source, f"{root}/index", root, table=None, max_files_per_trigger=1)
+    SQ.run_questions_stream(spark, source, f"{root}/index", root, table=None, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{root}/hits").select(*S.HIT_COLUMNS)
+    assert same_rows(got, S.semantic_search(spark, d), ())
+    log = spark.read.parquet(f"{root}/search_log")
+    assert log.count() == got.select("question_id").distinct().count()

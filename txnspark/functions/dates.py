@@ -119,16 +119,6 @@ def preset_bounds(preset: str, as_of) -> tuple[Column | None, Column | None]:
     raise ValueError(f"unknown period preset {preset!r}; expected one of {PRESETS}")
 
 
-def within_days(day: Column, start, end) -> Column:
-    """``start <= day <= end`` with ``None`` meaning unbounded."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (day >= start)
-    if end is not None:
-        cond = cond & (day <= end)
-    return cond
-
-
 def timestamp_window(ts, start, end, year_col: str | None = None) -> Column:
     """``start <= to_date(ts) <= end`` written on the raw timestamp
     (``ts >= start`` and ``ts < end + 1 day``) so Parquet can skip row
