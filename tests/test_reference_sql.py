@@ -6,13 +6,14 @@ import pytest
 
 from tests import oracle
 
-MODULES = ["ledger", "categories", "dashboard", "lines", "search", "reports", "ingest"]
+MODULES = ["plans.ledger", "plans.categories", "plans.dashboard", "plans.lines", "plans.search",
+           "plans.reports", "plans.ingest", "streaming.ledger", "streaming.questions"]
 
 
 def _cases():
     out = []
     for mod in MODULES:
-        m = importlib.import_module(f"txnspark.plans.{mod}")
+        m = importlib.import_module(f"txnspark.{mod}")
         for attr in sorted(dir(m)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
@@ -27,7 +28,7 @@ CASES = _cases()
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,name", CASES, ids=[f"{m}.{n}" for m, n in CASES])
 def test_job_matches_reference_sql(spark, mod, name, scale):
-    m = importlib.import_module(f"txnspark.plans.{mod}")
+    m = importlib.import_module(f"txnspark.{mod}")
     tables_dir = oracle.data_dir(scale)
     con = oracle.duck(tables_dir)
     oracle.assert_same_rows(getattr(m, name)(spark, tables_dir), con, getattr(m, f"{name.upper()}_SQL"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
 from txnspark.operators.aggregates import overview
+from txnspark.plans.dashboard import MONTHLY_SUMMARY_BY_ACCOUNT_SQL
 from txnspark.session import fresh_folder
 from txnspark.streaming.runner import batch_tag, file_stream, run_available
 
@@ -59,3 +60,8 @@ def monthly_net_stream(spark: SparkSession, tables_dir: str, root: str | None =
     out = root or fresh_folder(spark, "monthly-stream")
     run_ledger_stream(spark, tables_dir, out, with_monthly=True)
     return spark.read.parquet(f"{out}/monthly").select(*MONTHLY_COLUMNS)
+
+
+# After the whole feed has arrived the monthly totals equal the batch
+# per-account monthly summary.
+MONTHLY_NET_STREAM_SQL = MONTHLY_SUMMARY_BY_ACCOUNT_SQL

@@ -45,3 +45,7 @@ def answer_questions_stream(spark: SparkSession, tables_dir: str, root: str | No
     S.build_search_index(spark, tables_dir, f"{out}/index")
     run_questions_stream(spark, tables_dir, f"{out}/index", out)
     return spark.read.parquet(f"{out}/hits").select(*S.HIT_COLUMNS)
+
+
+# After all questions have arrived the hits equal the batch search's hits.
+ANSWER_QUESTIONS_STREAM_SQL = S.SEMANTIC_SEARCH_SQL
