@@ -137,3 +137,22 @@ def test_presets(spark):
     assert out["Last 90 Days"] == (dt.date(2023, 12, 11), dt.date(2024, 3, 10))
     assert out["This Year"] == (dt.date(2024, 1, 1), dt.date(2024, 3, 10))
     assert out["Last Year"] == (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+
+
+def test_encoders(spark):
+    import numpy as np
+
+    from txnspark.functions.encoders import encode_with, hashing_embedding
+
+    df = spark.createDataFrame([("Coffee at STARBUCKS",), ("coffee at starbucks",), (None,), ("!!!",)], "t string")
+    vecs = [r[0] for r in df.select(hashing_embedding("t", 16)).collect()]
+    assert vecs[0] == vecs[1] and len(vecs[0]) == 16
+    assert abs(sum(x * x for x in vecs[0]) - 1.0) < 1e-5
+    assert vecs[2] is None and vecs[3] == [0.0] * 16
+
+    def lengths(texts):
+        # A stand-in encoder for the test: text length and word count.
+        return np.array([[len(t), len(t.split())] for t in texts], dtype=np.float32)
+
+    got = [r[0] for r in df.select(encode_with("t", lengths, batch_rows=2)).collect()]
+    assert got == [[19.0, 3.0], [19.0, 3.0], None, [3.0, 1.0]]

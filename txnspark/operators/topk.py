@@ -12,16 +12,3 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
     only ``k`` rows per partition move."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
-def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
-                    rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered from 1.  With a
-    literal ``k`` Spark inserts a partial group limit before the shuffle."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
-
-
-def pick_one(df: DataFrame, order: list[Column]) -> DataFrame:
-    """The single first row in ``order`` (no row for empty input)."""
-    return df.orderBy(*order).limit(1)

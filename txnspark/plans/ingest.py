@@ -275,7 +275,8 @@ def ingest_statements_strict(spark: SparkSession, tables_dir: str, out_path: str
     out = out_path or fresh_folder(spark, "statements")
     files = _files(spark, tables_dir)
     parsed = ST.parse(files, cap).checkpoint(eager=True)
-    rows = strict_rows(parsed, files)
+    # The per-file rules feed both the status table and the de-duplication.
+    rows = strict_rows(parsed, files).checkpoint(eager=True)
     write_table(status_table(parsed, files, rows, cap), f"{out}/status")
     write_partitioned(finish_strict(dedupe_files(rows)), f"{out}/transactions", "year")
     return spark.read.parquet(f"{out}/transactions").select(*TX_COLUMNS)
