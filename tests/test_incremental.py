@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests import oracle
+from tests import sqlcheck
 from txnspark.operators import incremental as INC
 from txnspark.operators import ledger as L
 from txnspark.plans import dashboard as D
@@ -24,7 +24,7 @@ def same_rows(a, b, drop=DROP):
 
 
 def test_upsert_sequence_equals_rebuild_and_is_idempotent(spark):
-    d = oracle.data_dir("sf0.001")
+    d = sqlcheck.data_dir("sf0.001")
     lines = tables.txn_lines(spark, d)
     path = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     cuts = U._default_cutoffs(lines)
@@ -46,7 +46,7 @@ def test_upsert_sequence_equals_rebuild_and_is_idempotent(spark):
 
 
 def test_ledger_stream_restarts_between_batches(spark):
-    d = oracle.data_dir("sf0.001")
+    d = sqlcheck.data_dir("sf0.001")
     lines = tables.txn_lines(spark, d)
     feed = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
     parts = lines.repartitionByRange(3, "ingested_at").sortWithinPartitions("ingested_at")
@@ -79,7 +79,7 @@ def test_files_stream_in_several_batches_equals_batch_ingest(spark):
     from txnspark.plans import ingest as I
     from txnspark.streaming import files as SF
 
-    d = oracle.data_dir("sf0.01")
+    d = sqlcheck.data_dir("sf0.01")
     source = split_into_files(tables.stmt_files(spark, d), "modified_at", 4)
     root = tempfile.mkdtemp(prefix="files-stream-", dir="/tmp")
     SF.run_files_stream(spark, source, root, table=None, max_files_per_trigger=1)
@@ -95,7 +95,7 @@ def test_question_stream_in_several_batches_equals_batch_search(spark):
     from txnspark.plans import search as S
     from txnspark.streaming import questions as SQ
 
-    d = oracle.data_dir("sf0.01")
+    d = sqlcheck.data_dir("sf0.01")
     source = split_into_files(tables.questions(spark, d), "asked_at", 3)
     root = tempfile.mkdtemp(prefix="q-stream-", dir="/tmp")
     S.build_search_index(spark, d, f"{root}/index")

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pandas as pd
 import pytest
 
-from tests import oracle
+from tests import sqlcheck
 from txnspark.plans import ingest as I
 from txnspark.sources.xlsx import read_first_sheet
 
@@ -142,7 +142,7 @@ def brute(tables_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_strict_ingest_matches_plain_python(spark, scale):
-    d = oracle.data_dir(scale)
+    d = sqlcheck.data_dir(scale)
     want_rows, want_status = brute(d)
     got = {tuple(r) for r in I.ingest_statements_strict(spark, d).collect()}
     assert got == want_rows
@@ -214,7 +214,7 @@ def brute_lenient(tables_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_lenient_ingest_matches_plain_python(spark, scale):
-    d = oracle.data_dir(scale)
+    d = sqlcheck.data_dir(scale)
     got = {(r.file_id, r.record_no, r.date, r.description, r.amount, r.transaction_type,
             tuple(sorted(r.cells.items(), key=lambda kv: kv[0])))
            for r in I.ingest_statement_lenient(spark, d).collect()}

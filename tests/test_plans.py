@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests import oracle
+from tests import sqlcheck
 from txnspark.plans import categories, dashboard, lines
 
 
@@ -21,13 +21,13 @@ JVM_ONLY = [
 
 @pytest.mark.parametrize("mod,name", JVM_ONLY, ids=[n for _, n in JVM_ONLY])
 def test_no_python_on_executors(spark, mod, name):
-    plan = plan_of(getattr(mod, name)(spark, oracle.data_dir("sf0.001")))
+    plan = plan_of(getattr(mod, name)(spark, sqlcheck.data_dir("sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
         assert marker not in plan, marker
 
 
 def test_flagship_scans_the_feed_once(spark):
-    plan = plan_of(categories.category_analysis(spark, oracle.data_dir("sf0.001")))
+    plan = plan_of(categories.category_analysis(spark, sqlcheck.data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "Expand" in plan
 
@@ -38,11 +38,11 @@ def pushed_filters(df) -> str:
 
 
 def test_date_bounds_reach_the_scan(spark):
-    df = dashboard.date_range(spark, oracle.data_dir("sf0.001"), "2024-01-01", "2024-06-30")
+    df = dashboard.date_range(spark, sqlcheck.data_dir("sf0.001"), "2024-01-01", "2024-06-30")
     pushed = pushed_filters(df)
     assert "GreaterThanOrEqual(posted_at" in pushed and "LessThan(posted_at" in pushed
 
 
 def test_magnitude_bound_reaches_the_scan(spark):
-    pushed = pushed_filters(dashboard.magnitude_filter(spark, oracle.data_dir("sf0.001"), 50))
+    pushed = pushed_filters(dashboard.magnitude_filter(spark, sqlcheck.data_dir("sf0.001"), 50))
     assert "Or(GreaterThanOrEqual(amount" in pushed

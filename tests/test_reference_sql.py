@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from tests import oracle
+from tests import sqlcheck
 
 MODULES = ["plans.ledger", "plans.categories", "plans.dashboard", "plans.lines", "plans.search",
            "plans.reports", "plans.ingest", "streaming.ledger", "streaming.questions"]
@@ -29,6 +29,6 @@ CASES = _cases()
 @pytest.mark.parametrize("mod,name", CASES, ids=[f"{m}.{n}" for m, n in CASES])
 def test_job_matches_reference_sql(spark, mod, name, scale):
     m = importlib.import_module(f"txnspark.{mod}")
-    tables_dir = oracle.data_dir(scale)
-    con = oracle.duck(tables_dir)
-    oracle.assert_same_rows(getattr(m, name)(spark, tables_dir), con, getattr(m, f"{name.upper()}_SQL"))
+    tables_dir = sqlcheck.data_dir(scale)
+    con = sqlcheck.duck(tables_dir)
+    sqlcheck.assert_same_rows(getattr(m, name)(spark, tables_dir), con, getattr(m, f"{name.upper()}_SQL"))
