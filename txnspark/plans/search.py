@@ -100,7 +100,7 @@ def write_index(index: DataFrame, ledger: DataFrame, path: str) -> bool:
     if ledger.isEmpty():
         return False
     spark = index.sparkSession
-    index.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    index.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     written = spark.read.parquet(path)
     encoders = written.groupBy("encoder").agg(
         F.count(F.lit(1)).alias("documents"),

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "year") -> None:
-    """Replace the table at ``path`` in full, partitioned by ``by``.  Rows are
-    clustered by the partition column first so each task writes few files."""
-    (df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path))
+    """Replace the table at ``path`` in full, partitioned by ``by``.
+
+    The ``rebalance`` hint clusters rows by the partition column so each
+    task writes few files, while adaptive execution splits a large partition
+    value over several tasks (a plain ``repartition(by)`` would give each
+    year to one task) and merges small ones.
+    """
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
