@@ -11,7 +11,7 @@ from txnspark.functions.money import MONEY, TOTAL, dollars
 from txnspark.plans import search as S
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
-from txnspark.sources.sinks import append_table, write_table
+from txnspark.sources.sinks import write_table
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "nullValue": "", "emptyValue": '""'}
@@ -88,9 +88,10 @@ def append_search_log(hits: DataFrame, questions: DataFrame, history_path: str)
     ``history_path``; earlier rows are never rewritten.  Each run's rows
     carry a run id, and the rows this run appended are returned."""
     run_id = uuid.uuid4().hex
-    append_table(log_rows(hits, questions).withColumn("run_id", F.lit(run_id)), history_path)
-    history = hits.sparkSession.read.parquet(history_path)
-    return history.where(F.col("run_id") == run_id).drop("run_id")
+    rows = log_rows(hits, questions).withColumn("run_id", F.lit(run_id))
+    rows.write.mode("append").partitionBy("run_id").parquet(history_path)
+    appended = hits.sparkSession.read.parquet(f"{history_path}/run_id={run_id}")
+    return appended.select("question_id", "query", "hits", "searched_at")
 
 
 def search_log(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
