@@ -18,7 +18,7 @@ from txnspark.plans.ledger import ledger_frame
 from txnspark.plans.sql import with_ledger
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
-from txnspark.sources.sinks import append_table, write_table
+from txnspark.sources.sinks import write_table
 
 METADATA = ["date", "description", "amount", "month", "year", "transaction_type", "source_file",
             "day_of_week", "is_weekend"]
@@ -28,11 +28,15 @@ HIT_COLUMNS = ["question_id", "rank", "tx_id", *METADATA, "similarity_score"]
 
 # ---------------------------------------------------------------- index rows
 
+def record_columns() -> list:
+    """Search id, line id and the nine metadata fields (date as a date)."""
+    return ["tx_id", "line_id", F.to_date("date").alias("date"), "description", "amount", "month",
+            "year", "transaction_type", "source_file", "day_of_week", "is_weekend"]
+
+
 def records(ledger: DataFrame) -> DataFrame:
     """Search id and the nine metadata fields of each ledger row."""
-    return ledger.select("tx_id", "line_id", F.to_date("date").alias("date"), "description",
-                         "amount", "month", "year", "transaction_type", "source_file",
-                         "day_of_week", "is_weekend")
+    return ledger.select(*record_columns())
 
 
 def index_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +90,11 @@ DOCUMENT_TEXT_SQL = with_ledger("SELECT tx_id, document FROM docs", _DOCS_CTE)
 
 
 def index_frame(ledger: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Ledger rows that have a stored vector, with document and metadata."""
+    """Ledger rows that have a stored vector, with document and metadata
+    (one projection of the ledger, one equi-join with the vectors)."""
     v = vectors.where(F.col("embedding").isNotNull()).select("line_id", "embedding", "encoder")
-    rows = ledger.select("*", document(ledger).alias("document"))
-    return records(rows).join(rows.select("line_id", "document"), "line_id") \
-        .join(v, "line_id").select(*INDEX_COLUMNS)
+    rows = ledger.select(*record_columns(), document(ledger).alias("document"))
+    return rows.join(v, "line_id").select(*INDEX_COLUMNS)
 
 
 def write_index(index: DataFrame, ledger: DataFrame, path: str) -> bool:

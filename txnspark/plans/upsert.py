@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
-from txnspark.plans.search import INDEX_COLUMNS, document, records
+from txnspark.plans.search import INDEX_COLUMNS, document, record_columns
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
 from txnspark.sources.sinks import append_table
@@ -96,9 +96,8 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff,
     parts = ledger_parts.unionByName(by_vector).distinct().checkpoint(eager=True)
     if not parts.isEmpty():
         t = INC.read_partitions(spark, ledger_path, parts)
-        rows = t.select("*", document(t).alias("document"))
-        idx = records(rows).join(rows.select("line_id", "document", *INC.PART), "line_id") \
-            .join(usable.select("line_id", "embedding", "encoder"), "line_id")
+        rows = t.select(*record_columns(), document(t).alias("document"), *INC.PART)
+        idx = rows.join(usable.select("line_id", "embedding", "encoder"), "line_id")
         # A touched partition can lose all its rows (a line replaced by a
         # copy without a vector), so each one also gets an empty marker row
         # that readers skip; otherwise the stale partition would survive.
