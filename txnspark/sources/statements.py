@@ -129,8 +129,10 @@ def parse(files: DataFrame, cap: int = DEFAULT_CAP, partitions: int | None = Non
     (null when unreadable) and error; rows from 1 are data records.  When the
     file table arrives in fewer partitions than the cluster has cores, files
     are spread over tasks by ``file_id``; otherwise the scan's own splits are
-    kept and no file bytes are shuffled.  Arrow batches hold few files, since
-    each file is up to the size cap.
+    kept and no file bytes are shuffled.  Arrow input batches close at
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default) as
+    well as at the record limit, so a Python worker holds only a few files
+    (each at most the size cap) at a time.
     """
     spark = files.sparkSession
     ship_package(spark)
