@@ -10,26 +10,20 @@ cutoff changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
 from txnspark.plans.search import INDEX_COLUMNS, document, record_columns
-from txnspark.session import fresh_folder
+from txnspark.session import fresh_folder, path_exists
 from txnspark.sources import tables
 from txnspark.sources.sinks import append_table
 
 
 def _last_cutoff(spark, path: str):
-    try:
-        row = spark.read.parquet(f"{path}/_cutoffs").agg(F.max("cutoff").alias("c")).first()
-        return row["c"] if row else None
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
-        raise
+    if not path_exists(spark, f"{path}/_cutoffs"):
+        return None
+    return spark.read.parquet(f"{path}/_cutoffs").agg(F.max("cutoff").alias("c")).first()["c"]
 
 
 def _record_cutoff(spark, path: str, cutoff) -> None:
