@@ -141,7 +141,12 @@ def browse(spark: SparkSession, tables_dir: str, mode: str = "All", sort: str =
            "description": F.col("description").asc_nulls_last()}[sort]
     order = [key, F.col("line_id").asc()]
     if n is None:
-        ranked = number_rows(lines, order, "__pos").withColumn("rank", (F.col("__pos") + 1).cast("int"))
+        # Redelivered copies share every sort key; a per-row tie-breaker lets
+        # range partitioning split even a very large group of copies (they
+        # are identical, so their relative order does not matter).
+        tied = lines.withColumn("__tie", F.monotonically_increasing_id())
+        ranked = number_rows(tied, [*order, F.col("__tie").asc()], "__pos") \
+            .withColumn("rank", (F.col("__pos") + 1).cast("int"))
     else:
         ranked = top_k(lines, order, n).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", *LINE_COLUMNS)
