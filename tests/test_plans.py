@@ -46,3 +46,12 @@ def test_date_bounds_reach_the_scan(spark):
 def test_magnitude_bound_reaches_the_scan(spark):
     pushed = pushed_filters(dashboard.magnitude_filter(spark, sqlcheck.data_dir("sf0.001"), 50))
     assert "Or(GreaterThanOrEqual(amount" in pushed
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    from txnspark.__main__ import jobs, main
+
+    names = jobs()
+    assert "category_analysis" in names and "ledger_frame" not in names and len(names) == 91
+    assert main(["run", "monthly_summary", sqlcheck.data_dir("sf0.001"), "--out", str(tmp_path / "m")]) == 0
+    assert spark.read.parquet(str(tmp_path / "m")).count() > 0
