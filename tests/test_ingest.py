@@ -148,3 +148,21 @@ def test_lenient_rows(spark, parsed):
     assert rows[(5, 1)].date is None and rows[(5, 1)].amount == D("1.00")   # no date role: kept
     assert rows[(4, 1)].amount == D("10.00")                            # override picked Withdrawal
     assert rows[(1, 1)].cells == {"Date": "2024-01-15", "Description": "STARBUCKS #1234", "Amount": "-5.67"}
+
+
+def test_malformed_files_fail_alone(spark):
+    # Made-up broken uploads: a NUL byte, and an unclosed quote before a long tail.
+    bad = [
+        (101, 1, "uploads/acct-1/nul.csv", NOW, 0, bytearray(b"Date,Description,Amount\n2024-01-01,A\x00B,1.00\n")),
+        (102, 1, "uploads/acct-1/quote.csv", NOW, 0,
+         bytearray(("Date,Description,Amount\n2024-01-01,\"open," + "x" * 300_000 + "\n").encode())),
+        (103, 1, "uploads/acct-1/fine.csv", NOW, 0, bytearray(b"Date,Description,Amount\n2024-01-01,OK,1.00\n")),
+    ]
+    files = spark.createDataFrame(bad, FILE_SCHEMA)
+    parsed = ST.parse(files)
+    status = {r.file_id: r for r in I.status_table(parsed, files, I.strict_rows(parsed, files)).collect()}
+    assert status[103].status == "loaded" and status[103].n_rows == 1
+    # A NUL byte is ordinary text; the unclosed quote swallows the amount,
+    # so that file's only record is dropped and the file is empty.
+    assert (status[101].status, status[101].n_rows) == ("loaded", 1)
+    assert (status[102].status, status[102].n_rows) == ("empty", 0)

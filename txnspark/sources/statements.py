@@ -81,6 +81,9 @@ def separator_of(text: str, reader: str) -> str:
 
 
 def _records(text: str, sep: str) -> list[list[str]]:
+    # A field may be as long as a whole admitted file (an unclosed quote).
+    if csv.field_size_limit() < len(text) + 1:
+        csv.field_size_limit(len(text) + 1)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"',
                         doublequote=True, strict=False)
     return [r for r in reader if r]
@@ -98,7 +101,10 @@ def parse_file(content: bytes, reader: str) -> tuple[list[str] | None, list[list
         text, err = _decode(content, reader)
         if err:
             return None, [], err
-        rows = _records(text, separator_of(text, reader))
+        try:
+            rows = _records(text, separator_of(text, reader))
+        except csv.Error as exc:
+            return None, [], f"malformed delimited text: {exc}"
     if not rows:
         return None, [], "file has no header record"
     header = ["" if h is None else h for h in rows[0]]
