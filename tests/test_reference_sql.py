@@ -7,7 +7,7 @@ import pytest
 from tests import sqlcheck
 
 MODULES = ["plans.ledger", "plans.categories", "plans.dashboard", "plans.lines", "plans.search",
-           "plans.reports", "plans.ingest", "streaming.ledger", "streaming.questions"]
+           "plans.reports", "plans.ingest", "plans.upsert", "streaming.ledger", "streaming.questions"]
 
 
 def _cases():

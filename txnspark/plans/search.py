@@ -73,7 +73,7 @@ def document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("tx_id", document(t).alias("document"))
 
 
-_DOCS_CTE = """
+DOCS_CTE = """
 docs AS (
   SELECT tx_id, 'Transaction: ' || coalesce(description, '') || chr(10) ||
     '        Amount: $' || CAST(amount AS VARCHAR) || ' (' ||
@@ -86,7 +86,7 @@ docs AS (
   FROM ledger
 )"""
 
-DOCUMENT_TEXT_SQL = with_ledger("SELECT tx_id, document FROM docs", _DOCS_CTE)
+DOCUMENT_TEXT_SQL = with_ledger("SELECT tx_id, document FROM docs", DOCS_CTE)
 
 
 def index_frame(ledger: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_search_index(spark, tables_dir)
 
 
-_INDEX_CTE = """
+INDEX_CTE = """
 idx AS (
   SELECT l.tx_id, l.line_id, l.row_seq, v.embedding, v.encoder, l.date::DATE AS date, l.description,
          l.amount, l.month, l.year, l.transaction_type, l.source_file, l.day_of_week, l.is_weekend
@@ -141,7 +141,7 @@ idx AS (
 BUILD_SEARCH_INDEX_SQL = with_ledger("""
 SELECT i.tx_id, i.line_id, d.document, i.embedding, i.encoder, i.date, i.description, i.amount,
        i.month, i.year, i.transaction_type, i.source_file, i.day_of_week, i.is_weekend
-FROM idx i JOIN docs d USING (tx_id)""", _INDEX_CTE, _DOCS_CTE)
+FROM idx i JOIN docs d USING (tx_id)""", INDEX_CTE, DOCS_CTE)
 
 
 def index_stats_of(index: DataFrame) -> DataFrame:
@@ -292,7 +292,7 @@ def _pass_sql(mode: str) -> str:
 FILTER_JOIN_SQL = with_ledger(f"""
 SELECT q.question_id, count(i.tx_id) AS candidates
 FROM qf q LEFT JOIN idx i ON {_pass_sql('magnitude')}
-GROUP BY q.question_id""", _INDEX_CTE, _QA_CTE.replace("qa AS", "qa AS", 1))
+GROUP BY q.question_id""", INDEX_CTE, _QA_CTE.replace("qa AS", "qa AS", 1))
 
 
 def nearest_hits(index: DataFrame, questions: DataFrame, amount_mode: str = "magnitude") -> DataFrame:
@@ -334,7 +334,7 @@ SELECT question_id, CAST(rank AS INTEGER) AS rank, tx_id, distance FROM (
                       lambda p: (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE)) ** 2)), i.row_seq) AS rank
   FROM qf q JOIN idx i ON {_pass_sql('magnitude')}
   WHERE q.embedding IS NOT NULL AND q.k >= 1)
-WHERE rank <= k""", _INDEX_CTE, _QA_CTE)
+WHERE rank <= k""", INDEX_CTE, _QA_CTE)
 
 
 def semantic_hits(index: DataFrame, questions: DataFrame, amount_mode: str = "magnitude") -> DataFrame:
@@ -359,7 +359,7 @@ SEMANTIC_SEARCH_SQL = with_ledger(f"""
 SELECT h.question_id, CAST(h.rank AS INTEGER) AS rank, h.tx_id, i.date, i.description, i.amount,
        i.month, i.year, i.transaction_type, i.source_file, i.day_of_week, i.is_weekend,
        1 - h.distance AS similarity_score
-FROM knn h JOIN idx i USING (tx_id)""", _INDEX_CTE, _QA_CTE, f"""
+FROM knn h JOIN idx i USING (tx_id)""", INDEX_CTE, _QA_CTE, f"""
 knn AS (
   SELECT question_id, rank, tx_id, distance FROM (
     SELECT q.question_id, i.tx_id, q.k,
@@ -452,7 +452,7 @@ SELECT encoder, count(*) AS documents, (list(tx_id ORDER BY row_seq))[1:3] AS sa
        first(date ORDER BY row_seq) AS first_date,
        first(description ORDER BY row_seq) AS first_description,
        first(amount ORDER BY row_seq) AS first_amount
-FROM idx GROUP BY encoder""", _INDEX_CTE)
+FROM idx GROUP BY encoder""", INDEX_CTE)
 
 
 # ------------------------------------------------------- approximate search

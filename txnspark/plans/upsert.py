@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
-from txnspark.plans.search import INDEX_COLUMNS, document, record_columns
+from txnspark.plans.search import DOCS_CTE, INDEX_COLUMNS, INDEX_CTE, document, record_columns
+from txnspark.plans.sql import with_ledger
 from txnspark.session import fresh_folder, path_exists
 from txnspark.sources import tables
 from txnspark.sources.sinks import append_table
@@ -118,3 +119,18 @@ def index_upsert(spark: SparkSession, tables_dir: str, cutoffs: list | None = No
         parts = upsert_ledger(lines, f"{root}/ledger", c)
         upsert_index(f"{root}/ledger", vectors, f"{root}/index", c, parts)
     return read_upserted_index(spark, f"{root}/index")
+
+
+# After the last cutoff the ledger equals the batch ledger, with this
+# library's stable ids: row_seq is the line id.
+LEDGER_UPSERT_SQL = with_ledger("""
+SELECT line_id, line_id AS row_seq, 'tx_' || CAST(line_id AS VARCHAR) AS tx_id, account_id, date,
+       description, amount, source_file, month, year, day_of_week, is_weekend, transaction_type
+FROM ledger""")
+
+# The index after the last cutoff: the batch index with the same stable ids.
+INDEX_UPSERT_SQL = with_ledger("""
+SELECT 'tx_' || CAST(i.line_id AS VARCHAR) AS tx_id, i.line_id, d.document, i.embedding, i.encoder,
+       i.date, i.description, i.amount, i.month, i.year, i.transaction_type, i.source_file,
+       i.day_of_week, i.is_weekend
+FROM idx i JOIN docs d USING (tx_id)""", INDEX_CTE, DOCS_CTE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnspark.operators import incremental as INC
 from txnspark.operators.aggregates import overview
 from txnspark.plans.dashboard import MONTHLY_SUMMARY_BY_ACCOUNT_SQL
+from txnspark.plans.upsert import LEDGER_UPSERT_SQL
 from txnspark.session import fresh_folder
 from txnspark.streaming.runner import batch_tag, file_stream, run_available
 
@@ -65,3 +66,7 @@ def monthly_net_stream(spark: SparkSession, tables_dir: str, root: str | None =
 # After the whole feed has arrived the monthly totals equal the batch
 # per-account monthly summary.
 MONTHLY_NET_STREAM_SQL = MONTHLY_SUMMARY_BY_ACCOUNT_SQL
+
+# After the whole feed has arrived the ledger equals the batch ledger, with
+# row_seq taken from the line id.
+LEDGER_STREAM_SQL = LEDGER_UPSERT_SQL
