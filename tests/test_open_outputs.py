@@ -46,3 +46,16 @@ def test_vector_cells_assign_every_row_once(spark):
     n_cells = cells.select("cell_id").distinct().count()
     assert 1 <= n_cells <= round(math.sqrt(index.count()))
     assert cells.where(F.col("distance_to_centre") < 0).count() == 0
+
+
+def test_search_jobs_can_read_a_written_index(spark, tmp_path):
+    d = sqlcheck.data_dir("sf0.001")
+    path = str(tmp_path / "index")
+    search.build_search_index(spark, d, path)
+    fresh = sorted(tuple(r) for r in search.knn_join(spark, d).collect())
+    spark.conf.set(search.INDEX_PATH_CONF, path)
+    try:
+        reused = sorted(tuple(r) for r in search.knn_join(spark, d).collect())
+    finally:
+        spark.conf.unset(search.INDEX_PATH_CONF)
+    assert fresh == reused

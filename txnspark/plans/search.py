@@ -126,8 +126,20 @@ def build_search_index(spark: SparkSession, tables_dir: str, out_path: str | Non
     return read_index(spark, path)
 
 
+INDEX_PATH_CONF = "spark.txnspark.indexPath"
+
+
 def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write the index for a folder of tables, then read it back."""
+    """The index the search jobs read.
+
+    When the session sets ``spark.txnspark.indexPath`` to an index written
+    by :func:`build_search_index`, that index is read, so a cluster builds it
+    once and answers many question batches; otherwise it is built and
+    written for this run.
+    """
+    written = spark.conf.get(INDEX_PATH_CONF, None)
+    if written:
+        return read_index(spark, written)
     return build_search_index(spark, tables_dir)
 
 
