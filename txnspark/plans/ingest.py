@@ -278,7 +278,9 @@ def ingest_statements_strict(spark: SparkSession, tables_dir: str, out_path: str
     # The per-file rules feed both the status table and the de-duplication.
     rows = strict_rows(parsed, files).checkpoint(eager=True)
     write_table(status_table(parsed, files, rows, cap), f"{out}/status")
-    write_partitioned(finish_strict(dedupe_files(rows)), f"{out}/transactions", "year")
+    # Numbering range-partitions the rows by date, so they are already
+    # clustered by year for the partitioned write.
+    write_partitioned(finish_strict(dedupe_files(rows)), f"{out}/transactions", "year", clustered=True)
     return spark.read.parquet(f"{out}/transactions").select(*TX_COLUMNS)
 
 

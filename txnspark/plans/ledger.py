@@ -54,7 +54,9 @@ def standardize_feed_strict(spark: SparkSession, tables_dir: str,
     Returns the written table.
     """
     path = out_path or fresh_folder(spark, "ledger")
-    write_partitioned(ledger_frame(spark, tables_dir), path, "year")
+    # The date-order numbering already range-partitions the rows by posting
+    # time, so each task holds one or two years and no further shuffle is needed.
+    write_partitioned(ledger_frame(spark, tables_dir), path, "year", clustered=True)
     return spark.read.parquet(path).select(*L.LEDGER_COLUMNS)
 
 

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "year") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "year", clustered: bool = False) -> None:
     """Replace the table at ``path`` in full, partitioned by ``by``.
 
-    The ``rebalance`` hint clusters rows by the partition column so each
-    task writes few files, while adaptive execution splits a large partition
-    value over several tasks (a plain ``repartition(by)`` would give each
-    year to one task) and merges small ones.
+    Unless the rows are already ``clustered`` by the partition column (for
+    example range-partitioned by date), the ``rebalance`` hint clusters them
+    so each task writes few files, while adaptive execution splits a large
+    partition value over several tasks (a plain ``repartition(by)`` would
+    give each year to one task) and merges small ones.
     """
-    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
+    out = df if clustered else df.hint("rebalance", by)
+    out.write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
