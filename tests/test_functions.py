@@ -156,3 +156,16 @@ def test_encoders(spark):
 
     got = [r[0] for r in df.select(encode_with("t", lengths, batch_rows=2)).collect()]
     assert got == [[19.0, 3.0], [19.0, 3.0], None, [3.0, 1.0]]
+
+
+def test_encoder_factory_runs_once_per_task(spark):
+    import numpy as np
+
+    from txnspark.functions.encoders import encode_with
+
+    def make():
+        # A stand-in model for the test: vectors from text length.
+        return lambda texts: np.array([[float(len(t))] for t in texts], dtype=np.float32)
+
+    df = spark.createDataFrame([("abc",), (None,), ("hello",)], "t string").coalesce(1)
+    assert [r[0] for r in df.select(encode_with("t", make_encoder=make)).collect()] == [[3.0], None, [5.0]]
