@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnspark.functions import questions as Q
-from txnspark.functions.encoders import hashing_embedding, hashing_encoder_name
+from txnspark.functions.encoders import encode_with, hashing_embedding, hashing_encoder_name
 from txnspark.functions.money import MONEY, TOTAL, exact_mean, plain_dollars
 from txnspark.operators import vector_search as V
 from txnspark.plans.ledger import ledger_frame
@@ -496,20 +496,23 @@ def knn_join_approx(spark: SparkSession, tables_dir: str, nprobe: int | None = N
     return near.join(ids, "tx_num").select("question_id", "rank", "tx_id", "distance")
 
 
-def embed_text(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
+def embed_text(spark: SparkSession, tables_dir: str, dim: int = 32, make_encoder=None,
+               encoder_name: str | None = None) -> DataFrame:
     """Encode every ledger document and every question text with one encoder.
 
     Returns ``(kind, item_id, encoder, embedding)`` with kind ``document``
-    (item_id is the tx_id) or ``question`` (the question id).  The built-in
-    hashing encoder runs in the JVM; pass a real sentence encoder through
-    :func:`txnspark.functions.encoders.encode_with` for semantic vectors.
+    (item_id is the tx_id) or ``question`` (the question id).  By default
+    the built-in hashing encoder runs in the JVM; ``make_encoder`` plugs in
+    a real sentence encoder, built once per task on the executors and fed in
+    Arrow batches (see :func:`txnspark.functions.encoders.encode_with`).
     """
-    name = hashing_encoder_name(dim)
+    name = encoder_name or (hashing_encoder_name(dim) if make_encoder is None else "custom")
     t = ledger_frame(spark, tables_dir)
     docs = t.select(F.lit("document").alias("kind"), F.col("tx_id").alias("item_id"),
                     document(t).alias("text"))
     qs = tables.questions(spark, tables_dir).select(
         F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("item_id"), "text")
     both = docs.unionByName(qs)
-    return both.select("kind", "item_id", F.lit(name).alias("encoder"),
-                       hashing_embedding("text", dim).alias("embedding"))
+    vectors = (hashing_embedding("text", dim) if make_encoder is None
+               else encode_with("text", make_encoder=make_encoder))
+    return both.select("kind", "item_id", F.lit(name).alias("encoder"), vectors.alias("embedding"))
