@@ -9,7 +9,8 @@ from txnspark.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, app="txnspark-tests")
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnspark-ckpt-", dir="/tmp"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnspark-ckpt-", dir="/tmp"))
     yield s
 
 
