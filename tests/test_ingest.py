@@ -166,3 +166,24 @@ def test_malformed_files_fail_alone(spark):
     # so that file's only record is dropped and the file is empty.
     assert (status[101].status, status[101].n_rows) == ("loaded", 1)
     assert (status[102].status, status[102].n_rows) == ("empty", 0)
+
+
+def test_folder_ingest_matches_table_ingest(spark, tmp_path):
+    # The made-up files above, written to disk, plus an empty and a hidden file.
+    for fid in FILES:
+        p = tmp_path / FILES[fid][0]
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(content(fid))
+    (tmp_path / "uploads/acct-1/_hidden.csv").write_bytes(b"Date,Description,Amount\n2024-01-01,X,1.00\n")
+    folder = str(tmp_path / "uploads")
+    got = I.ingest_folder(spark, folder, out_path=str(tmp_path / "out_folder"))
+    table = files_df(spark)
+    want = I.ingest_files_strict(table, str(tmp_path / "out_table"))
+    cols = ["account_id", "date", "description", "amount", "source_file", "transaction_type"]
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == \
+        sorted(tuple(r) for r in want.select(cols).collect())
+    status = {r.path.rsplit("/", 1)[-1]: (r.status, r.error) for r in
+              spark.read.parquet(str(tmp_path / "out_folder/status")).collect()}
+    assert status["g.csv"][0] == "error"                       # zero bytes: no header record
+    assert status["_hidden.csv"] == ("error", "Failed to parse file: file content could not be read")
+    assert status["a.csv"][0] == "loaded" and status["h.pdf"][0] == "unsupported"

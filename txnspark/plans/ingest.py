@@ -272,8 +272,21 @@ def ingest_statements_strict(spark: SparkSession, tables_dir: str, out_path: str
     ``<out>/transactions`` and the per-file status to ``<out>/status``;
     the written transactions are returned.
     """
-    out = out_path or fresh_folder(spark, "statements")
-    files = _files(spark, tables_dir)
+    return ingest_files_strict(_files(spark, tables_dir), out_path or fresh_folder(spark, "statements"), cap)
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_path: str | None = None,
+                  cap: int = ST.DEFAULT_CAP) -> DataFrame:
+    """The strict ingest over a folder of uploaded statement files (see
+    :func:`txnspark.sources.statements.files_from_folder`)."""
+    return ingest_files_strict(ST.files_from_folder(spark, folder),
+                               out_path or fresh_folder(spark, "statements"), cap)
+
+
+def ingest_files_strict(files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP) -> DataFrame:
+    """Strict ingest of a statement-file table; writes ``<out>/status`` and
+    ``<out>/transactions`` (partitioned by year) and returns the latter."""
+    spark = files.sparkSession
     parsed = ST.parse(files, cap).checkpoint(eager=True)
     # The per-file rules feed both the status table and the de-duplication.
     rows = strict_rows(parsed, files).checkpoint(eager=True)
