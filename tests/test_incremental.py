@@ -105,3 +105,24 @@ def test_question_stream_in_several_batches_equals_batch_search(spark):
     assert same_rows(got, S.semantic_search(spark, d), ())
     log = spark.read.parquet(f"{root}/search_log")
     assert log.count() == got.select("question_id").distinct().count()
+
+
+def test_upload_stream_resumes_as_files_land(spark, tmp_path):
+    from tests.test_ingest import FILES, content
+    from txnspark.plans import ingest as I
+    from txnspark.sources import statements as ST
+    from txnspark.streaming import files as SF
+
+    landing = tmp_path / "landing"
+    root = str(tmp_path / "stream")
+    ids = sorted(FILES)
+    half = len(ids) // 2
+    for group in (ids[:half], ids[half:]):
+        for fid in group:
+            p = landing / FILES[fid][0]
+            p.parent.mkdir(parents=True, exist_ok=True)
+            p.write_bytes(content(fid))
+        SF.run_upload_stream(spark, str(landing), root, max_files_per_trigger=3)
+    got = spark.read.parquet(f"{root}/transactions").select(*I.TX_COLUMNS)
+    want = I.ingest_files_strict(ST.files_from_folder(spark, str(landing)), str(tmp_path / "batch"))
+    assert same_rows(got, want, ("row_seq",))
