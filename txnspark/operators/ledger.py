@@ -16,6 +16,10 @@ from txnspark.operators.sequence import number_rows
 
 DEDUPE_KEY = ["account_id", "posted_at", "description", "amount"]
 
+LEDGER_DDL = ("line_id bigint, row_seq bigint, tx_id string, account_id bigint, date timestamp_ntz, "
+              "description string, amount decimal(18,2), source_file string, month string, year int, "
+              "day_of_week string, is_weekend boolean, transaction_type string")
+
 LEDGER_COLUMNS = [
     "line_id", "row_seq", "tx_id", "account_id", "date", "description", "amount",
     "source_file", "month", "year", "day_of_week", "is_weekend", "transaction_type",

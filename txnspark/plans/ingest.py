@@ -27,8 +27,11 @@ from txnspark.plans.ledger import income_expense_label
 from txnspark.session import fresh_folder
 from txnspark.sources import statements as ST
 from txnspark.sources import tables
-from txnspark.sources.sinks import write_partitioned, write_table
+from txnspark.sources.sinks import read_written, write_partitioned, write_table
 
+TX_DDL = ("row_seq bigint, account_id bigint, file_id bigint, record_no int, date timestamp_ntz, "
+          "description string, amount decimal(18,2), source_file string, month string, year int, "
+          "day_of_week string, is_weekend boolean, transaction_type string")
 TX_COLUMNS = ["row_seq", "account_id", "file_id", "record_no", "date", "description", "amount",
               "source_file", "month", "year", "day_of_week", "is_weekend", "transaction_type"]
 
@@ -294,7 +297,7 @@ def ingest_files_strict(files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP) -
     # Numbering range-partitions the rows by date, so they are already
     # clustered by year for the partitioned write.
     write_partitioned(finish_strict(dedupe_files(rows)), f"{out}/transactions", "year", clustered=True)
-    return spark.read.parquet(f"{out}/transactions").select(*TX_COLUMNS)
+    return read_written(spark, f"{out}/transactions", TX_DDL).select(*TX_COLUMNS)
 
 
 def ingest_status(spark: SparkSession, tables_dir: str, out_path: str | None = None,

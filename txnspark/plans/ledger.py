@@ -17,7 +17,7 @@ from txnspark.operators import ledger as L
 from txnspark.plans.sql import LOADED_CTE, VISIBLE, trim_sql, upper_sql, with_ledger
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
-from txnspark.sources.sinks import write_partitioned
+from txnspark.sources.sinks import read_written, write_partitioned
 
 
 LEDGER_PATH_CONF = "spark.txnspark.ledgerPath"
@@ -35,7 +35,7 @@ def ledger_frame(spark: SparkSession, tables_dir: str, sequenced: bool = True) -
     """
     written = spark.conf.get(LEDGER_PATH_CONF, None)
     if written:
-        return spark.read.parquet(written).select(*L.LEDGER_COLUMNS)
+        return read_written(spark, written, L.LEDGER_DDL).select(*L.LEDGER_COLUMNS)
     return L.build_ledger(tables.txn_lines(spark, tables_dir), sequenced)
 
 
@@ -57,7 +57,7 @@ def standardize_feed_strict(spark: SparkSession, tables_dir: str,
     # The date-order numbering already range-partitions the rows by posting
     # time, so each task holds one or two years and no further shuffle is needed.
     write_partitioned(ledger_frame(spark, tables_dir), path, "year", clustered=True)
-    return spark.read.parquet(path).select(*L.LEDGER_COLUMNS)
+    return read_written(spark, path, L.LEDGER_DDL).select(*L.LEDGER_COLUMNS)
 
 
 STANDARDIZE_FEED_STRICT_SQL = with_ledger("SELECT * FROM ledger")

@@ -11,7 +11,7 @@ from txnspark.functions.money import MONEY, TOTAL, dollars
 from txnspark.plans import search as S
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
-from txnspark.sources.sinks import write_table
+from txnspark.sources.sinks import read_written, write_table
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "nullValue": "", "emptyValue": '""'}
@@ -76,6 +76,9 @@ FROM (SELECT question_id, count(*) AS hits, CAST(sum(amount) AS DECIMAL(28,2)) A
 JOIN questions q USING (question_id)"""
 
 
+LOG_DDL = "question_id bigint, query string, hits bigint, searched_at timestamp_ntz"
+
+
 def log_rows(hits: DataFrame, questions: DataFrame) -> DataFrame:
     counts = hits.groupBy("question_id").agg(F.count(F.lit(1)).alias("hits"))
     return counts.join(questions.select("question_id", F.col("text").alias("query"),
@@ -90,7 +93,7 @@ def append_search_log(hits: DataFrame, questions: DataFrame, history_path: str)
     run_id = uuid.uuid4().hex
     rows = log_rows(hits, questions).withColumn("run_id", F.lit(run_id))
     rows.write.mode("append").partitionBy("run_id").parquet(history_path)
-    appended = hits.sparkSession.read.parquet(f"{history_path}/run_id={run_id}")
+    appended = read_written(hits.sparkSession, f"{history_path}/run_id={run_id}", LOG_DDL)
     return appended.select("question_id", "query", "hits", "searched_at")
 
 

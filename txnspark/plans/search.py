@@ -18,12 +18,16 @@ from txnspark.plans.ledger import ledger_frame
 from txnspark.plans.sql import with_ledger
 from txnspark.session import fresh_folder
 from txnspark.sources import tables
-from txnspark.sources.sinks import write_table
+from txnspark.sources.sinks import read_written, write_table
 
 METADATA = ["date", "description", "amount", "month", "year", "transaction_type", "source_file",
             "day_of_week", "is_weekend"]
 INDEX_COLUMNS = ["tx_id", "line_id", "document", "embedding", "encoder", *METADATA]
 HIT_COLUMNS = ["question_id", "rank", "tx_id", *METADATA, "similarity_score"]
+_META_DDL = ("date date, description string, amount decimal(18,2), month string, year int, "
+             "transaction_type string, source_file string, day_of_week string, is_weekend boolean")
+INDEX_DDL = f"tx_id string, line_id bigint, document string, embedding array<float>, encoder string, {_META_DDL}"
+HITS_DDL = f"question_id bigint, rank int, tx_id string, {_META_DDL}, similarity_score double"
 
 
 # ---------------------------------------------------------------- index rows
@@ -105,7 +109,7 @@ def write_index(index: DataFrame, ledger: DataFrame, path: str) -> bool:
         return False
     spark = index.sparkSession
     index.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
-    written = spark.read.parquet(path)
+    written = read_written(spark, path, INDEX_DDL)
     encoders = written.groupBy("encoder").agg(
         F.count(F.lit(1)).alias("documents"),
         F.min(F.size("embedding")).alias("dimension"),
@@ -115,7 +119,7 @@ def write_index(index: DataFrame, ledger: DataFrame, path: str) -> bool:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INDEX_COLUMNS)
+    return read_written(spark, path, INDEX_DDL).select(*INDEX_COLUMNS)
 
 
 def build_search_index(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -364,7 +368,7 @@ def semantic_search(spark: SparkSession, tables_dir: str, amount_mode: str = "ma
     hits = semantic_hits(indexed(spark, tables_dir), tables.questions(spark, tables_dir), amount_mode)
     path = hits_path or fresh_folder(spark, "hits")
     write_table(hits, path)
-    return spark.read.parquet(path).select(*HIT_COLUMNS)
+    return read_written(spark, path, HITS_DDL).select(*HIT_COLUMNS)
 
 
 SEMANTIC_SEARCH_SQL = with_ledger(f"""

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
-from txnspark.plans.search import DOCS_CTE, INDEX_COLUMNS, INDEX_CTE, document, record_columns
+from txnspark.operators.ledger import LEDGER_DDL
+from txnspark.plans.search import DOCS_CTE, INDEX_COLUMNS, INDEX_CTE, INDEX_DDL, document, record_columns
 from txnspark.plans.sql import with_ledger
 from txnspark.session import fresh_folder, path_exists
 from txnspark.sources import tables
-from txnspark.sources.sinks import append_table
+from txnspark.sources.sinks import append_table, read_written
 
 
 def _last_cutoff(spark, path: str):
@@ -86,7 +87,7 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff,
     prev = _last_cutoff(spark, index_path)
     usable = vectors.where(F.col("embedding").isNotNull() & (F.col("embedded_at") <= F.lit(cutoff).cast("timestamp_ntz")))
     fresh = usable.where(_window("embedded_at", prev, cutoff)).select("line_id")
-    ledger_all = spark.read.parquet(ledger_path)
+    ledger_all = read_written(spark, ledger_path, f"{LEDGER_DDL}, {INC.PART_DDL}")
     by_vector = ledger_all.join(fresh, "line_id", "left_semi").select(*INC.PART).distinct()
     parts = ledger_parts.unionByName(by_vector).distinct().checkpoint(eager=True)
     if not parts.isEmpty():
@@ -105,7 +106,8 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff,
 
 
 def read_upserted_index(spark, index_path: str) -> DataFrame:
-    return spark.read.parquet(index_path).where(F.col("line_id").isNotNull()).select(*INDEX_COLUMNS)
+    return read_written(spark, index_path, f"{INDEX_DDL}, {INC.PART_DDL}") \
+        .where(F.col("line_id").isNotNull()).select(*INDEX_COLUMNS)
 
 
 def index_upsert(spark: SparkSession, tables_dir: str, cutoffs: list | None = None,

@@ -28,3 +28,17 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def read_written(spark, path: str, ddl: str) -> DataFrame:
+    """Read a table this library wrote, with its known schema.
+
+    A table written from no rows has no data files and a folder that was
+    never written does not exist; both read as an empty table of the same
+    schema.  ``ddl`` includes the partition columns of partitioned tables.
+    """
+    from txnspark.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)

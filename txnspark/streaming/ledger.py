@@ -16,9 +16,12 @@ from txnspark.operators.aggregates import overview
 from txnspark.plans.dashboard import MONTHLY_SUMMARY_BY_ACCOUNT_SQL
 from txnspark.plans.upsert import LEDGER_UPSERT_SQL
 from txnspark.session import fresh_folder
+from txnspark.sources.sinks import read_written
 from txnspark.streaming.runner import batch_tag, file_stream, run_available
 
 MONTHLY_COLUMNS = ["account_id", "month", "net_amount", "transactions", "income", "expenses"]
+MONTHLY_DDL = ("account_id bigint, month string, net_amount decimal(28,2), transactions bigint, "
+               "income decimal(28,2), expenses decimal(28,2)")
 
 
 def ledger_batch_handler(root: str, with_monthly: bool = False):
@@ -60,7 +63,7 @@ def monthly_net_stream(spark: SparkSession, tables_dir: str, root: str | None =
     lines count in their posting month."""
     out = root or fresh_folder(spark, "monthly-stream")
     run_ledger_stream(spark, tables_dir, out, with_monthly=True)
-    return spark.read.parquet(f"{out}/monthly").select(*MONTHLY_COLUMNS)
+    return read_written(spark, f"{out}/monthly", f"{MONTHLY_DDL}, {INC.PART_DDL}").select(*MONTHLY_COLUMNS)
 
 
 # After the whole feed has arrived the monthly totals equal the batch

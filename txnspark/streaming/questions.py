@@ -15,6 +15,7 @@ from txnspark.operators import incremental as INC
 from txnspark.plans import reports as R
 from txnspark.plans import search as S
 from txnspark.session import fresh_folder
+from txnspark.sources.sinks import read_written
 from txnspark.streaming.runner import batch_tag, file_stream, run_available
 
 
@@ -44,7 +45,7 @@ def answer_questions_stream(spark: SparkSession, tables_dir: str, root: str | No
     out = root or fresh_folder(spark, "questions-stream")
     S.build_search_index(spark, tables_dir, f"{out}/index")
     run_questions_stream(spark, tables_dir, f"{out}/index", out)
-    return spark.read.parquet(f"{out}/hits").select(*S.HIT_COLUMNS)
+    return read_written(spark, f"{out}/hits", f"{S.HITS_DDL}, batch string").select(*S.HIT_COLUMNS)
 
 
 # After all questions have arrived the hits equal the batch search's hits.
