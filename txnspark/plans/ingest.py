@@ -148,7 +148,7 @@ def override_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable file and profile: whether the required roles exist, and
     which are missing."""
-    parsed = parsed_files(spark, tables_dir)
+    parsed = parsed_files(spark, tables_dir, materialize=True)
     strict = M.detect_strict(_headers(spark, tables_dir, parsed)).select(
         "file_id", F.lit("strict").alias("profile"), M.missing_strict().alias("missing"))
     lenient = _lenient_roles(spark, tables_dir, parsed).select(
@@ -165,7 +165,7 @@ def _cell(pos_col: str) -> Column:
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's strict date cell parsed under both profiles."""
-    parsed = parsed_files(spark, tables_dir)
+    parsed = parsed_files(spark, tables_dir, materialize=True)
     roles = M.detect_strict(_headers(spark, tables_dir, parsed)).where(F.col("date_pos").isNotNull())
     recs = ST.records(parsed).join(roles.select("file_id", "date_pos"), "file_id")
     raw = _cell("date_pos")
@@ -176,7 +176,7 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_amounts(spark: SparkSession, tables_dir: str, parens_negative: bool = False) -> DataFrame:
     """Each record's strict amount cell parsed to cents."""
-    parsed = parsed_files(spark, tables_dir)
+    parsed = parsed_files(spark, tables_dir, materialize=True)
     roles = M.detect_strict(_headers(spark, tables_dir, parsed)).where(F.col("amount_pos").isNotNull())
     recs = ST.records(parsed).join(roles.select("file_id", "amount_pos"), "file_id")
     raw = _cell("amount_pos")
@@ -186,7 +186,7 @@ def parse_amounts(spark: SparkSession, tables_dir: str, parens_negative: bool =
 
 def net_debit_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit minus debit for records of files with both lenient roles."""
-    parsed = parsed_files(spark, tables_dir)
+    parsed = parsed_files(spark, tables_dir, materialize=True)
     roles = M.detect_lenient(_headers(spark, tables_dir, parsed)).where(
         F.col("debit_pos").isNotNull() & F.col("credit_pos").isNotNull())
     recs = ST.records(parsed).join(roles.select("file_id", "debit_pos", "credit_pos"), "file_id")
@@ -345,7 +345,8 @@ def lenient_rows(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def ingest_statement_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file loaded alone by the single-file app's rules."""
-    return lenient_rows(parsed_files(spark, tables_dir), tables.mapping_overrides(spark, tables_dir))
+    return lenient_rows(parsed_files(spark, tables_dir, materialize=True),
+                        tables.mapping_overrides(spark, tables_dir))
 
 
 def file_summary_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +369,7 @@ _NUM = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def profile_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable file and header position: name, row count, width,
     non-null count and the inferred column type (int64, float64, object)."""
-    parsed = parsed_files(spark, tables_dir)
+    parsed = parsed_files(spark, tables_dir, materialize=True)
     heads = ST.headers(parsed)
     cols = heads.select("file_id", F.size("header").alias("n_columns"),
                         F.posexplode("header").alias("p", "column_name"))
