@@ -29,16 +29,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_seq",
     """Add ``name``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (unique keys) for the numbers to be
-    deterministic.  ``partitions`` defaults to the session's shuffle
-    partition count.
+    deterministic.  Without ``partitions`` the range exchange uses the
+    session's shuffle partitions and adaptive execution may merge adjacent
+    small ranges, which keeps the order.
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # monotonically_increasing_id packs the partition id in the upper 31 bits
     # and the position inside the partition in the lower 33 bits.
     ranked = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
