@@ -59,3 +59,23 @@ def test_search_jobs_can_read_a_written_index(spark, tmp_path):
     finally:
         spark.conf.unset(search.INDEX_PATH_CONF)
     assert fresh == reused
+
+
+def test_approximate_search_reuses_a_written_cell_model(spark, tmp_path):
+    d = sqlcheck.data_dir("sf0.01")
+    model = str(tmp_path / "cells")
+    cells = search.vector_cells(spark, d, out_path=model)
+    assert spark.read.parquet(f"{model}/centers").count() == cells.select("cell_id").distinct().count()
+    exact = {}
+    for r in search.knn_join(spark, d).collect():
+        exact.setdefault(r.question_id, set()).add(r.tx_id)
+    spark.conf.set(search.CELLS_PATH_CONF, model)
+    try:
+        approx = {}
+        for r in search.knn_join_approx(spark, d).collect():
+            approx.setdefault(r.question_id, set()).add(r.tx_id)
+    finally:
+        spark.conf.unset(search.CELLS_PATH_CONF)
+    assert {q: len(v) for q, v in approx.items()} == {q: len(v) for q, v in exact.items()}
+    recalls = [len(exact[q] & approx[q]) / len(exact[q]) for q in exact]
+    assert sum(recalls) / len(recalls) >= 0.9 and min(recalls) >= 0.5

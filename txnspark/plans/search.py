@@ -473,13 +473,23 @@ FROM idx GROUP BY encoder""", INDEX_CTE)
 
 # ------------------------------------------------------- approximate search
 
-def vector_cells(spark: SparkSession, tables_dir: str, cells: int | None = None) -> DataFrame:
+CELLS_PATH_CONF = "spark.txnspark.cellsPath"
+
+
+def vector_cells(spark: SparkSession, tables_dir: str, cells: int | None = None,
+                 out_path: str | None = None) -> DataFrame:
     """Partition the index vectors into cells by k-means: one row per index
-    row with its ``cell_id`` and its squared distance to the cell centre."""
-    from txnspark.operators.vector_cells import fit_cells
+    row with its ``cell_id`` and its squared distance to the cell centre.
 
-    idx = indexed(spark, tables_dir)
+    With ``out_path`` the cell model is also written there, for the
+    approximate search to reuse through ``spark.txnspark.cellsPath``.
+    """
+    from txnspark.operators.vector_cells import fit_cells, write_cells
+
+    idx = _with_tx_num(indexed(spark, tables_dir))
     assigned, centers = fit_cells(idx, cells)
+    if out_path:
+        write_cells(assigned, centers, out_path)
     spark_centers = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cell_id int, centroid array<double>")
     from txnspark.operators.vector_cells import _sq_distance
@@ -495,7 +505,7 @@ def knn_join_approx(spark: SparkSession, tables_dir: str, nprobe: int | None = N
 
     idx = _with_tx_num(indexed(spark, tables_dir))
     filters = question_filters_of(tables.questions(spark, tables_dir), True)
-    near = nearest_approx(idx, filters, nprobe)
+    near = nearest_approx(idx, filters, nprobe, cells_path=spark.conf.get(CELLS_PATH_CONF, None))
     ids = idx.select(F.col("row_seq").alias("tx_num"), "tx_id")
     return near.join(ids, "tx_num").select("question_id", "rank", "tx_id", "distance")
 
