@@ -55,3 +55,15 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert "category_analysis" in names and "ledger_frame" not in names and len(names) == 91
     assert main(["run", "monthly_summary", sqlcheck.data_dir("sf0.001"), "--out", str(tmp_path / "m")]) == 0
     assert spark.read.parquet(str(tmp_path / "m")).count() > 0
+
+
+def test_command_line_ingests_a_folder(spark, tmp_path):
+    from txnspark.__main__ import main
+
+    uploads = tmp_path / "uploads" / "acct-3"
+    uploads.mkdir(parents=True)
+    # A made-up statement for the test.
+    (uploads / "s.csv").write_text("Date,Description,Amount\n2024-02-01,CORNER CAFE,-4.50\n")
+    assert main(["ingest-folder", str(tmp_path / "uploads"), "--out", str(tmp_path / "out")]) == 0
+    rows = spark.read.parquet(str(tmp_path / "out/transactions")).collect()
+    assert [(r.account_id, r.description, str(r.amount)) for r in rows] == [(3, "CORNER CAFE", "-4.50")]

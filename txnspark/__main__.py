@@ -2,6 +2,7 @@
 
     python -m txnspark list
     python -m txnspark run category_analysis /data/tables --out /data/out/categories
+    python -m txnspark ingest-folder /data/uploads --out /data/out/statements
     spark-submit --py-files txnspark.zip -m txnspark run semantic_search /data/tables --out ...
 
 Without ``--out`` the first rows are printed.  On a cluster the job uses the
@@ -52,17 +53,24 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    folder = sub.add_parser("ingest-folder", help="strict ingest of a folder of statement files")
+    folder.add_argument("folder")
+    folder.add_argument("--out", required=True,
+                        help="folder for the transactions and per-file status tables")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
         print("\n".join(registry))
         return 0
-    if args.job not in registry:
-        parser.error(f"unknown job {args.job!r}; see 'python -m txnspark list'")
     spark = SparkSession.getActiveSession()
     if spark is None:
         from txnspark.session import local_session
         spark = local_session()
+    if args.command == "ingest-folder":
+        ingest.ingest_folder(spark, args.folder, out_path=args.out)
+        return 0
+    if args.job not in registry:
+        parser.error(f"unknown job {args.job!r}; see 'python -m txnspark list'")
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
