@@ -50,10 +50,6 @@ def _norm(v):
     return v
 
 
-def _sort_key(row):
-    return tuple((x is None, "" if x is None else (str(type(x)), str(x) if not isinstance(x, float) else f"{x:.6e}")) for x in row)
-
-
 def rows_equal(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if len(a) != len(b):
         return False
@@ -74,7 +70,7 @@ def duck_rows(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(df, con, sql, float_cols_ok=True):
+def assert_same_rows(df, con, sql):
     got = spark_rows(df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
