@@ -79,3 +79,29 @@ def test_approximate_search_reuses_a_written_cell_model(spark, tmp_path):
     assert {q: len(v) for q, v in approx.items()} == {q: len(v) for q, v in exact.items()}
     recalls = [len(exact[q] & approx[q]) / len(exact[q]) for q in exact]
     assert sum(recalls) / len(recalls) >= 0.9 and min(recalls) >= 0.5
+
+
+def test_hits_csv_round_trip_with_awkward_text(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up hits whose descriptions need quoting.
+    rows = [
+        (1, 1, "tx_1", dt.date(2024, 1, 2), 'POS "SPLIT", PART 1', Decimal("-5.67"), "2024-01", 2024,
+         "Debit", "a.csv", "Tuesday", False, 0.25),
+        (1, 2, "tx_2", dt.date(2024, 1, 6), "LINE ONE\nLINE TWO", Decimal("1234.50"), "2024-01", 2024,
+         "Credit", "b.csv", "Saturday", True, -1.5),
+        (2, 1, "tx_3", dt.date(2024, 2, 1), None, Decimal("0.00"), "2024-02", 2024,
+         "Debit", "c.csv", "Thursday", False, 1.0),
+        (2, 2, "tx_4", dt.date(2024, 2, 2), "", Decimal("-0.01"), "2024-02", 2024,
+         "Debit", "c.csv", "Friday", False, 0.5),
+    ]
+    hits = spark.createDataFrame(rows, search.HITS_DDL)
+    path = str(tmp_path / "hits")
+    reports.write_hits_csv(hits, path)
+    back = reports.read_hits_csv(spark, path)
+    # CSV cannot tell empty text from a missing value, so empty text reads
+    # back as null; ledger descriptions are never empty (blank ones are
+    # dropped and the rest trimmed), so real hits round-trip exactly.
+    want = [r if r[4] != "" else r[:4] + (None,) + r[5:] for r in rows]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(want, key=lambda r: tuple(r))

@@ -13,8 +13,7 @@ from txnspark.session import fresh_folder
 from txnspark.sources import tables
 from txnspark.sources.sinks import read_written, write_table
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 
 HIT_TYPES = {
     "question_id": "bigint", "rank": "int", "tx_id": "string", "date": "date",
