@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -69,7 +70,7 @@ class Codec:
         """Build what each worker derives from the vocabulary."""
         self._finder = ahocorasick.Automaton()
         for piece in self.ids:
-            self._finder.add_word(piece, piece)
+            self._finder.add_word(piece, (len(piece) - 1, piece))
         self._finder.make_automaton()
         self._shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), "")
                          for p in self.ids}
@@ -78,12 +79,23 @@ class Codec:
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         line = "" if any("\n" in p for p in self.ids) else "\n"
         self._words = re.compile(f".+|{SPACE}+" if crossing else f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+|\n", re.S)
+        self._characters = frozenset(p for p in self.ids if len(p) == 1)
         self._fits = Memo(lambda pair: self.merge("".join(pair)) == list(pair))
         self._encoded = Memo(self._encode_word)
         self._ready = True
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first, until no pair forms a piece."""
+        if len(text) <= 40:
+            parts, score = list(text), self.scores.get
+            while len(parts) > 1:
+                found = [score(a + b, -inf) for a, b in zip(parts, parts[1:])]
+                if (best := max(found)) == -inf:
+                    break
+                i = found.index(best)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            return parts
+        # A queue of pairs keeps long texts from being scanned again for each merge.
         parts, left, right = list(text), list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
         heap: list[tuple[float, int, int, str]] = []
 
@@ -107,19 +119,22 @@ class Codec:
 
     def _cover(self, word: str) -> list[str]:
         """The pieces of ``word``, of which every character is one."""
-        longest = [""] * len(word)
-        for end, piece in self._finder.iter(word):
-            if len(piece) > len(longest[start := end - len(piece) + 1]):
-                longest[start] = piece
-        failed, cover, at, piece = bytearray(len(word) + 1), [], 0, longest[0]
-        while at < len(word):
+        size = len(word)
+        longest = [""] * size
+        for end, (back, piece) in self._finder.iter(word):
+            longest[end - back] = piece  # later ends come later and are longer
+        piece = longest[0]
+        if len(piece) == size:
+            return [piece]
+        failed, cover, at, fits, shorter = bytearray(size + 1), [], 0, self._fits, self._shorter
+        while at < size:
             end = at + len(piece)
-            if piece and not failed[end] and (not cover or self._fits[cover[-1], piece]):
+            if piece and not failed[end] and (not cover or fits[cover[-1], piece]):
                 cover.append(piece)
                 at = end
-                piece = longest[at] if at < len(word) else ""
-            elif piece and self._shorter[piece]:
-                piece = self._shorter[piece]
+                piece = longest[at] if at < size else ""
+            elif piece and shorter[piece]:
+                piece = shorter[piece]
             else:
                 failed[at] = 1
                 piece = cover.pop()
@@ -128,7 +143,8 @@ class Codec:
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         out: list[int] = []
-        for known, run in self._runs(word):
+        plain = self._characters.issuperset(word)
+        for known, run in ((True, word),) if plain else self._runs(word):
             if known:
                 # Pieces of repeated spaces have equal scores; only merging itself settles their order.
                 out += map(self.ids.__getitem__, self.merge(run) if SPACE * 2 in run else self._cover(run))
@@ -139,8 +155,8 @@ class Codec:
     def _runs(self, word: str) -> Iterator[tuple[bool, str]]:
         start = 0
         for i in range(1, len(word) + 1):
-            if i == len(word) or (word[i] in self.ids) != (word[start] in self.ids):
-                yield word[start] in self.ids, word[start:i]
+            if i == len(word) or (word[i] in self._characters) != (word[start] in self._characters):
+                yield word[start] in self._characters, word[start:i]
                 start = i
 
     def encode(self, text: str) -> Iterator[int]:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from txnspark.session import ship_package, work_root
 
+#: Texts that are worked on at a time, to bound the memory of a worker.
+SLICE = 1000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,8 +32,10 @@ def map_texts(docs: DataFrame, rows: Callable[..., pa.RecordBatch], schema: str,
     work_root(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield rows(batch.column(0), batch.column(1).to_pylist(), *batch.columns[2:])
+        for whole in batches:
+            for at in range(0, len(whole), SLICE):
+                batch = whole.slice(at, SLICE)
+                yield rows(batch.column(0), batch.column(1).to_pylist(), *batch.columns[2:])
 
     return id_and_text(docs, *more).mapInArrow(run, schema)
 
