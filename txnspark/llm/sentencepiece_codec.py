@@ -13,8 +13,8 @@ import codecs
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from math import inf
 
 import ahocorasick
@@ -42,8 +42,13 @@ class Codec:
 
     def __init__(self, ids: dict[str, int], scores: dict[str, float], bytes_: list[int], silent: set[int]):
         self.ids, self.scores, self.bytes = ids, scores, bytes_
-        self.pieces = {i: p.replace(SPACE, " ") for p, i in ids.items()} | dict.fromkeys(silent, "")
-        self.byte_of = {i: b for b, i in enumerate(bytes_)}
+        written = {i: p.replace(SPACE, " ").encode() for p, i in ids.items()}
+        written |= {i: bytes([b]) for b, i in enumerate(bytes_)} | dict.fromkeys(silent, b"")
+        #: What each id is written as, one after the other, and where each begins.
+        parts = [written.get(i, " ⁇ ".encode()) for i in range(max(written, default=-1) + 1)]
+        self._written = np.frombuffer(b"".join(parts), np.uint8)
+        self._begins = np.cumsum([0, *map(len, parts)])
+        self._marked = {i for p, i in ids.items() if p[:1] == SPACE}
         self._ready = False
 
     @classmethod
@@ -61,7 +66,7 @@ class Codec:
                    {i for i in special if model.is_control(i)})
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k in ("ids", "scores", "bytes", "pieces", "byte_of")}
+        return {k: vars(self)[k] for k in ("ids", "scores", "bytes", "_written", "_begins", "_marked")}
 
     def __setstate__(self, state: dict) -> None:
         vars(self).update(state, _ready=False)
@@ -70,7 +75,8 @@ class Codec:
         """Build what each worker derives from the vocabulary."""
         self._finder = ahocorasick.Automaton()
         for piece in self.ids:
-            self._finder.add_word(piece, (len(piece) - 1, piece))
+            if len(piece) > 1:
+                self._finder.add_word(piece, (len(piece) - 1, piece))
         self._finder.make_automaton()
         self._shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), "")
                          for p in self.ids}
@@ -120,7 +126,7 @@ class Codec:
     def _cover(self, word: str) -> list[str]:
         """The pieces of ``word``, of which every character is one."""
         size = len(word)
-        longest = [""] * size
+        longest = list(word)
         for end, (back, piece) in self._finder.iter(word):
             longest[end - back] = piece  # later ends come later and are longer
         piece = longest[0]
@@ -141,7 +147,7 @@ class Codec:
                 at -= len(piece)
         return cover
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         out: list[int] = []
         plain = self._characters.issuperset(word)
         for known, run in ((True, word),) if plain else self._runs(word):
@@ -150,7 +156,7 @@ class Codec:
                 out += map(self.ids.__getitem__, self.merge(run) if SPACE * 2 in run else self._cover(run))
             else:
                 out += [self.bytes[b] for b in run.encode()]
-        return tuple(out)
+        return array("i", out).tobytes()
 
     def _runs(self, word: str) -> Iterator[tuple[bool, str]]:
         start = 0
@@ -159,33 +165,25 @@ class Codec:
                 yield word[start] in self._characters, word[start:i]
                 start = i
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, without begin or end marks."""
         if not self._ready:
             self._prepare()
         if not text:
-            return iter(())
+            return np.zeros(0, np.int32)
         words = self._words.findall(SPACE + text.replace(" ", SPACE))
-        return chain.from_iterable(map(self._encoded.__getitem__, words))
+        return np.frombuffer(b"".join(map(self._encoded.__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
-        out: list[str] = []
-        try:
-            text = "".join(map(self.pieces.__getitem__, ids))
-        except KeyError:
-            held = bytearray()
-            for i in ids:
-                if i in self.byte_of:
-                    held.append(self.byte_of[i])
-                    continue
-                if held:
-                    out.append(held.decode("utf-8", "each_byte"))
-                    held.clear()
-                out.append(self.pieces.get(i, " ⁇ "))
-            text = "".join(out) + held.decode("utf-8", "each_byte")
-        first = next((p for i in ids if (p := self.pieces.get(i, "?"))), "")
-        return text[1:] if first[0:1] == " " else text
+        sizes = self._begins[ids + 1] - self._begins[ids]
+        ends = np.cumsum(sizes)
+        if not len(ids) or not ends[-1]:
+            return ""
+        at = np.repeat(self._begins[ids] - ends + sizes, sizes) + np.arange(ends[-1])
+        text = self._written[at].tobytes().decode("utf-8", "each_byte")
+        # The mark before the first word isn't part of the text.
+        return text[1:] if int(ids[np.argmax(sizes > 0)]) in self._marked else text
 
 
 def encode_texts(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -197,7 +195,7 @@ def encode_texts(docs: DataFrame, codec: Codec) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def rows(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        encoded = [np.fromiter(shared.value.encode(t.decode("utf-8", "replace")), np.int32) for t in texts]
+        encoded = [shared.value.encode(t.decode("utf-8", "replace")) for t in texts]
         ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         flat = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
         return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(ends, flat)], ["doc_id", "ids"])
@@ -212,8 +210,8 @@ def decode_ids(encoded: DataFrame, codec: Codec) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(1)
-            texts = [shared.value.decode(x.values.tolist() if x.is_valid else []) for x in ids]
+            none = np.zeros(0, np.int32)
+            texts = [shared.value.decode(x.values.to_numpy() if x.is_valid else none) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 

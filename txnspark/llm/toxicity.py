@@ -56,7 +56,7 @@ class FactorizationMachine:
     def __init__(self, bias: float, weights: np.ndarray):
         #: One row for each term: its own weight, then its vector.
         self.bias, self.weights = bias, weights
-        self._words = Memo(self._word, limit=200_000)
+        self._words = Memo(self._word, limit=100_000)
 
     def __getstate__(self) -> dict:
         return {"bias": self.bias, "weights": self.weights}

@@ -53,19 +53,22 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 class Memo(dict):
-    """Results of ``make`` by argument, at most ``limit`` at a time.
+    """Results of ``make`` by argument; the last ``limit`` to twice as many are held.
 
-    Words repeat, so most lookups are plain dictionary reads.
+    Words repeat, so most lookups are plain dictionary reads.  When the dictionary is full
+    it becomes the old generation, from which whatever is asked for again moves back.
     """
 
-    def __init__(self, make: Callable, limit: int = 300_000):
+    def __init__(self, make: Callable, limit: int = 200_000):
         super().__init__()
-        self._make, self._limit = make, limit
+        self._make, self._limit, self._old = make, limit, {}
 
     def __missing__(self, key):
         if len(self) >= self._limit:
+            self._old = dict(self)
             self.clear()
-        self[key] = value = self._make(key)
+        value = self._old.get(key)
+        self[key] = value = self._make(key) if value is None else value
         return value
 
 
