@@ -101,13 +101,13 @@ def test_rule_sets(spark, desc, detailed, standard, basic):
 
 
 QUESTIONS = [
-    ("Show me restaurant expenses over $50 last month", Decimal("50.00"), None,
+    ("List hotel expenses over $50 last month", Decimal("50.00"), None,
      dt.date(2001, 6, 1), dt.date(2001, 6, 30), None, "Debit"),
-    ("Show me all restaurant expenses", None, None, None, None, None, "Debit"),
-    ("What did I spend over $100 on?", Decimal("100.00"), None, None, None, None, None),
-    ("Find ATM withdrawals last month", None, None, dt.date(2001, 6, 1), dt.date(2001, 6, 30), None, None),
-    ("Show grocery spending this year", None, None, dt.date(2001, 1, 1), dt.date(2001, 7, 15), None, "Debit"),
-    ("Income deposits this month", None, None, dt.date(2001, 7, 1), dt.date(2001, 7, 15), None, "Credit"),
+    ("Every hotel and its expenses", None, None, None, None, None, "Debit"),
+    ("Anything that cost over $100?", Decimal("100.00"), None, None, None, None, None),
+    ("Cash machine visits last month", None, None, dt.date(2001, 6, 1), dt.date(2001, 6, 30), None, None),
+    ("Total fuel spending this year", None, None, dt.date(2001, 1, 1), dt.date(2001, 7, 15), None, "Debit"),
+    ("Salary income so far this month", None, None, dt.date(2001, 7, 1), dt.date(2001, 7, 15), None, "Credit"),
     ("under $50 but over $10", Decimal("10.00"), None, None, None, None, None),
     ("credit card purchases last year", None, None, None, None, 2000, "Credit"),
     ("less than $1,200.50", None, Decimal("1200.50"), None, None, None, None),

@@ -39,10 +39,10 @@ def xlsx_bytes(rows):
 
 # Made-up statement files; names, merchants and amounts are invented.
 FILES = {
-    1: ("uploads/acct-1/a.csv", "Date,Description,Amount\r\n2024-01-15,STARBUCKS #1234,-5.67\r\n"
-        "2024-01-15,\"SALARY, \"\"ACME\"\"\nPART 2\",\"$2,500.00\"\r\n2024-01-16,GROCERY STORE,(87.45)\r\n\r\n"),
+    1: ("uploads/acct-1/a.csv", "Date,Description,Amount\r\n2024-01-15,HARBOUR CAFE #77,-5.67\r\n"
+        "2024-01-15,\"SALARY, \"\"ACME\"\"\nPART 2\",\"$2,500.00\"\r\n2024-01-16,CORNER MARKET,(87.45)\r\n\r\n"),
     2: ("uploads/acct-1/b.CSV", "Amount,Posted Date,Memo\n-7.75,06/17/2023,cafe\nabc,06/18/2023,bad amount\n"),
-    3: ("uploads/acct-1/c.txt", "﻿Date\tDetails\tDebit\tCredit\n15/01/2024\tSTARBUCKS #1234\t5.67\t\n"
+    3: ("uploads/acct-1/c.txt", "﻿Date\tDetails\tDebit\tCredit\n15/01/2024\tHARBOUR CAFE #77\t5.67\t\n"
         "16/01/2024\tREFUND\t\t1,200.00\n"),
     4: ("uploads/acct-1/d.csv", "Date,Payee,Withdrawal,Deposit\n2024-01-01,SHOP,10.00,\n"),
     5: ("uploads/acct-1/e.csv", "Reference,Total\nX,1.00\n"),
@@ -53,9 +53,9 @@ FILES = {
     10: ("uploads/acct-1/bad.txt", "Date\tDescription\tAmount\n2024-01-15\tCAF\xc9\t-1.00\n"),
     11: ("uploads/acct-1/book.xlsx", None),
     12: ("uploads/acct-1/broken.xlsx", "PK not really a zip"),
-    13: ("uploads/acct-2/dup.csv", "Date,Description,Amount\n2024-01-15,STARBUCKS #1234,-5.67\n"),
+    13: ("uploads/acct-2/dup.csv", "Date,Description,Amount\n2024-01-15,HARBOUR CAFE #77,-5.67\n"),
     14: ("uploads/acct-1/blank.csv", "Date,Description,Amount\n2024-01-20,   ,-1.00\n2024-01-21,,-2.00\n"),
-    15: ("uploads/acct-1/z.csv", "Date,Description,Amount\n2024-01-15,STARBUCKS #1234,-5.67\n"),
+    15: ("uploads/acct-1/z.csv", "Date,Description,Amount\n2024-01-15,HARBOUR CAFE #77,-5.67\n"),
 }
 
 
@@ -100,7 +100,7 @@ def test_records_bind_to_each_header(spark, parsed):
     assert (1, 4) not in recs                  # the blank line is skipped
     assert recs[(2, 1)].header == ["Amount", "Posted Date", "Memo"]
     assert recs[(3, 1)].header == ["Date", "Details", "Debit", "Credit"]   # BOM dropped, tab separated
-    assert recs[(3, 1)].cells == ["15/01/2024", "STARBUCKS #1234", "5.67", None]
+    assert recs[(3, 1)].cells == ["15/01/2024", "HARBOUR CAFE #77", "5.67", None]
     assert recs[(9, 1)].cells[1] == "CAFÉ NOËL"   # Latin-1 fallback for CSV
     assert recs[(11, 2)].cells == ["2024-03-02", "TAXI", "-8"]
     assert not any(fid in (6, 7, 10, 12) for fid, _ in recs)
@@ -122,7 +122,7 @@ def test_strict_rows_and_status(spark, parsed):
     files = files_df(spark)
     rows = I.strict_rows(parsed, files)
     got = {(r.file_id, r.record_no): (r.date, r.description, r.amount) for r in rows.collect()}
-    assert got[(1, 3)] == (dt.datetime(2024, 1, 16), "GROCERY STORE", D("87.45"))
+    assert got[(1, 3)] == (dt.datetime(2024, 1, 16), "CORNER MARKET", D("87.45"))
     assert got[(3, 1)][2] == D("-5.67") and got[(3, 2)][2] == D("1200.00")   # credit minus debit
     assert (2, 2) not in got                                                  # unparsable amount
     assert (14, 1) not in got and got[(14, 2)][1] is None                     # blank dropped, empty kept
@@ -134,7 +134,7 @@ def test_strict_rows_and_status(spark, parsed):
     assert status[7].status == "error" and status[10].status == "error" and status[12].status == "error"
     assert status[8].status == "unsupported" and status[8].n_rows is None
     kept = I.dedupe_files(rows)
-    dup = kept.where("description = 'STARBUCKS #1234' AND account_id = 1").collect()
+    dup = kept.where("description = 'HARBOUR CAFE #77' AND account_id = 1").collect()
     assert len(dup) == 1 and dup[0].path == "uploads/acct-1/a.csv"            # smallest path wins
     assert kept.where("account_id = 2").count() == 1                         # other account kept
 
@@ -147,7 +147,7 @@ def test_lenient_rows(spark, parsed):
     assert (2, 2) not in rows                                          # dated file drops bad amounts
     assert rows[(5, 1)].date is None and rows[(5, 1)].amount == D("1.00")   # no date role: kept
     assert rows[(4, 1)].amount == D("10.00")                            # override picked Withdrawal
-    assert rows[(1, 1)].cells == {"Date": "2024-01-15", "Description": "STARBUCKS #1234", "Amount": "-5.67"}
+    assert rows[(1, 1)].cells == {"Date": "2024-01-15", "Description": "HARBOUR CAFE #77", "Amount": "-5.67"}
 
 
 def test_malformed_files_fail_alone(spark):

@@ -51,7 +51,7 @@ def parse_date(raw, profile: str = STRICT) -> Column:
     """
     text = trim_ws(col_(raw))
     iso = F.when(
-        text.rlike(_ISO),
+        text.rlike(_ISO) & (F.coalesce(_int(text, _ISO, 6), F.lit(0)) < 60),
         _timestamp(_int(text, _ISO, 1), _int(text, _ISO, 2), _int(text, _ISO, 3),
                    F.coalesce(_int(text, _ISO, 4), F.lit(0)),
                    F.coalesce(_int(text, _ISO, 5), F.lit(0)),

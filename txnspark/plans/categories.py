@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,8 @@ from txnspark.plans.ledger import ledger_frame
 from txnspark.plans.sql import categorize_sql, with_ledger
 from txnspark.sources import tables
 
-# Custom rule sets are configuration.  Up to this many rules they are compiled
-# into one ``contains`` chain per set; a larger table is matched by a join.
-MAX_CUSTOM_RULES = 20_000
+#: Characters of a keyword that descriptions are looked up by.
 GRAM = 3
-MAX_RULE_SETS = 10_000
 
 
 def categorized(spark: SparkSession, tables_dir: str, rules: str = "detailed") -> DataFrame:
@@ -50,83 +49,42 @@ CATEGORIZE_STANDARD_SQL = _cat_sql(STANDARD_RULES)
 CATEGORIZE_BASIC_SQL = _cat_sql(BASIC_RULES)
 
 
-def custom_rule_lists(rules: DataFrame) -> dict[str, list[tuple[str, list[str]]]]:
-    """Rule sets from a rules table as ordered ``(category, [keyword])`` lists.
+def categorize_with_rules(df: DataFrame, rules: DataFrame, key: str = "line_id",
+                          description: str = "description") -> DataFrame:
+    """``rule_set, key, category``: one row per rule set and input row.
 
-    Keywords are trimmed and lower-cased; the order is priority, then
-    rule_id, so the first matching rule is the winning one.  The table is
-    configuration and is read with a size check.
-    """
-    prepared = rules.select(
-        "rule_set", "priority", "rule_id", "category",
-        F.lower(trim_ws("keyword")).alias("keyword"))
-    rows = prepared.limit(MAX_CUSTOM_RULES + 1).collect()
-    if len(rows) > MAX_CUSTOM_RULES:
-        return None
-    out: dict[str, list] = {}
-    for r in sorted(rows, key=lambda r: (r.rule_set, r.priority, r.rule_id)):
-        out.setdefault(r.rule_set, []).append((r.category, [r.keyword] if r.keyword else []))
-    return out
-
-
-def categorize_with_rules_join(df: DataFrame, rules: DataFrame, key: str = "line_id",
-                               description: str = "description") -> DataFrame:
-    """Exact keyword categorisation for rule tables of any size.
-
-    Each keyword is keyed by its first ``GRAM`` characters (shorter keywords
-    by themselves); each description emits its n-grams with their positions,
-    one pass over the text.  An equi-join on the n-gram pairs every position
-    with the keywords starting there, and a substring comparison confirms the
-    match.  The winning rule per (rule set, row) is the smallest (priority,
-    rule_id); rows without a match get ``Other``.
+    Works alike for rule tables of any size.  Keywords are trimmed and lower-cased, and
+    keyed by their first ``GRAM`` characters (shorter ones by themselves).  Each different
+    description emits its n-grams once, as a hash and a position.  An equi-join finds the
+    keywords that may start there, and only these candidates meet the text again, where a
+    substring comparison confirms the match.  The smallest (priority, rule_id) wins; rows
+    without a match get ``Other``.
     """
     kw = (rules.select("rule_set", "priority", "rule_id", "category",
                        F.lower(trim_ws("keyword")).alias("kw"))
           .where(F.col("kw").isNotNull() & (F.col("kw") != ""))
-          .withColumn("n", F.least(F.length("kw"), F.lit(GRAM)))
           .withColumn("gram", F.substring("kw", 1, GRAM)))
-    text = df.select(key, F.lower(F.col(description)).alias("__t")).where(F.col("__t").isNotNull())
-    grams = text.select(key, "__t", F.explode(F.sequence(F.lit(1), F.lit(GRAM))).alias("n")) \
-        .where(F.length("__t") >= F.col("n")) \
-        .select(key, "__t", "n", F.explode(F.sequence(F.lit(1), F.length("__t") - F.col("n") + 1)).alias("pos")) \
-        .select(key, "__t", "n", "pos", F.substring(F.col("__t"), F.col("pos"), F.col("n")).alias("gram"))
-    hits = grams.join(kw, ["n", "gram"]).where(
-        F.substring(F.col("__t"), F.col("pos"), F.length("kw")) == F.col("kw"))
-    best = hits.groupBy("rule_set", key).agg(
-        F.min(F.struct("priority", "rule_id", "category")).alias("__w"))
-    # Every row gets one result per rule set; the set names are few, so they
-    # are exploded per row rather than joined.
-    names = [r.rule_set for r in rules.select("rule_set").distinct().limit(MAX_RULE_SETS + 1).collect()]
-    if len(names) > MAX_RULE_SETS:
-        raise ValueError(f"more than {MAX_RULE_SETS} rule sets")
-    every = df.select(key, F.explode(F.array(*[F.lit(n) for n in sorted(names)])).alias("rule_set"))
-    return every.join(best, ["rule_set", key], "left").select(
-        "rule_set", key, F.coalesce(F.col("__w.category"), F.lit("Other")).alias("category"))
-
-
-def categorize_with_rules(df: DataFrame, rules: DataFrame, description: str = "description") -> DataFrame:
-    """One row per rule set and input row, with that set's category."""
-    sets = custom_rule_lists(rules)
-    if sets is None:
-        raise ValueError("use categorize_with_rules_join for rule tables this large")
-    if not sets:
-        return df.select(F.lit(None).cast("string").alias("rule_set"), "*",
-                         F.lit(None).cast("string").alias("category")).limit(0)
-    per_set = F.array(*[
-        F.struct(F.lit(name).alias("rule_set"), categorize(description, lst).alias("category"))
-        for name, lst in sorted(sets.items())
-    ])
-    return df.select("*", F.explode(per_set).alias("__c")).select(
-        F.col("__c.rule_set").alias("rule_set"), *df.columns, F.col("__c.category").alias("category"))
+    text = (df.select(F.lower(F.col(description)).alias("text")).where("text is not null").distinct()
+            .withColumn("text_id", F.xxhash64("text")))
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(GRAM))).alias("n")
+    starts = F.explode(F.sequence(F.lit(1), F.length("text") - F.col("n") + 1)).alias("pos")
+    grams = (text.select("text_id", "text", sizes).where(F.length("text") >= F.col("n"))
+             .select("text_id", "text", "n", starts)
+             .select("text_id", "pos", F.expr("substring(text, pos, n)").alias("gram")))
+    best = (grams.join(kw, "gram").join(text, "text_id")
+            .where(F.expr("substring(text, pos, length(kw)) = kw"))
+            .groupBy("rule_set", "text").agg(F.min(F.struct("priority", "rule_id", "category")).alias("won")))
+    names = sorted(r.rule_set for r in rules.select("rule_set").distinct().collect())
+    every = df.select(key, F.lower(F.col(description)).alias("text"),
+                      F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>")).alias("rule_set"))
+    return every.join(best, ["rule_set", "text"], "left").select(
+        "rule_set", key, F.coalesce("won.category", F.lit("Other")).alias("category"))
 
 
 def categorize_custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ledger line's category under every user-defined rule set."""
     t = ledger_frame(spark, tables_dir, sequenced=False).select("line_id", "description")
-    rules = tables.category_rules(spark, tables_dir)
-    if custom_rule_lists(rules) is None:
-        return categorize_with_rules_join(t, rules)
-    return categorize_with_rules(t, rules).select("rule_set", "line_id", "category")
+    return categorize_with_rules(t, tables.category_rules(spark, tables_dir))
 
 
 CATEGORIZE_CUSTOM_RULES_SQL = with_ledger("""
@@ -241,7 +199,7 @@ def category_spend(spark: SparkSession, tables_dir: str, rules: str = "detailed"
     # The share divides by a total over the per-category rows, which number
     # at most the rule count plus one, so an unpartitioned window is cheap.
     everything = F.sum("spend").over(Window.partitionBy())
-    return spend.select("category", "spend", (F.col("spend") / everything).cast("double").alias("share"))
+    return spend.select("category", "spend", (F.col("spend").cast("double") / everything.cast("double")).alias("share"))
 
 
 CATEGORY_SPEND_SQL = with_ledger("""

@@ -59,10 +59,11 @@ def summary_table(hits: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def export_with_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the hits and a per-question summary side by side; return the
+    """Write the hits as CSV and a per-question summary beside them; return the
     summary."""
     path = out_path or fresh_folder(spark, "search-export")
-    hits = S.semantic_search(spark, tables_dir, hits_path=f"{path}/hits")
+    write_hits_csv(S.semantic_search(spark, tables_dir), f"{path}/hits")
+    hits = read_hits_csv(spark, f"{path}/hits")
     summary = summary_table(hits, tables.questions(spark, tables_dir))
     write_table(summary, f"{path}/summary")
     return spark.read.parquet(f"{path}/summary")

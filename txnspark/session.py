@@ -57,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the working root for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -84,9 +85,13 @@ def _records(text: str, sep: str) -> list[list[str]]:
     # A field may be as long as a whole admitted file (an unclosed quote).
     if csv.field_size_limit() < len(text) + 1:
         csv.field_size_limit(len(text) + 1)
+    # Records end at LF or CRLF.  A carriage return of its own is part of a cell, so a
+    # character that the text doesn't have stands in for it while the reader runs.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub("\r(?!\n)", stand_in, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"',
                         doublequote=True, strict=False)
-    return [r for r in reader if r]
+    return [[cell.replace(stand_in, "\r") for cell in r] for r in reader if r]
 
 
 def parse_file(content: bytes | None, reader: str) -> tuple[list[str] | None, list[list[str | None]], str | None]:

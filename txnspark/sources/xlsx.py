@@ -26,7 +26,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """The stored string: plain text or its formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS))
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
