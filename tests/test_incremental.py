@@ -126,3 +126,27 @@ def test_upload_stream_resumes_as_files_land(spark, tmp_path):
     got = spark.read.parquet(f"{root}/transactions").select(*I.TX_COLUMNS)
     want = I.ingest_files_strict(ST.files_from_folder(spark, str(landing)), str(tmp_path / "batch"))
     assert same_rows(got, want, ("row_seq",))
+
+
+def test_index_catches_up_after_a_stop_between_its_steps(spark, tmp_path):
+    """A line replaced by a copy from a smaller file leaves the index, even if the job stopped in between."""
+    from pyspark.sql import types as T
+
+    lines = spark.createDataFrame(
+        [(1, 5, "b.csv", "2024-01-02", "coffee", "3.50", "2024-02-01"), (2, 5, "b.csv", "2024-01-03", "tea", "2.50", "2024-02-01"),
+         (9, 5, "a.csv", "2024-01-02", "coffee", "3.50", "2024-03-01")],
+        "line_id long, account_id long, source_file string, posted_at string, description string, amount string, "
+        "ingested_at string").withColumns({
+            "posted_at": F.col("posted_at").cast("timestamp_ntz"), "amount": F.col("amount").cast("decimal(18,2)"),
+            "ingested_at": F.col("ingested_at").cast("timestamp_ntz")})
+    vectors = spark.createDataFrame([(1, [1.0]), (9, [1.0])], T.StructType([
+        T.StructField("line_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType()))])).select(
+        "*", F.lit("e").alias("encoder"), F.lit("2024-01-05").cast("timestamp_ntz").alias("embedded_at"))
+    ledger, index = str(tmp_path / "ledger"), str(tmp_path / "index")
+    first, second = [r[0] for r in lines.select("ingested_at").distinct().orderBy("ingested_at").collect()]
+    U.upsert_ledger(lines, ledger, first)
+    U.upsert_index(ledger, vectors, index, first)
+    U.upsert_ledger(lines, ledger, second)  # The job stops here and is run again.
+    U.upsert_ledger(lines, ledger, second)
+    U.upsert_index(ledger, vectors, index, second)
+    assert [r.line_id for r in U.read_upserted_index(spark, index).collect()] == [9]

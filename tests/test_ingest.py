@@ -187,3 +187,64 @@ def test_folder_ingest_matches_table_ingest(spark, tmp_path):
     assert status["g.csv"][0] == "error"                       # zero bytes: no header record
     assert status["_hidden.csv"] == ("error", "Failed to parse file: file content could not be read")
     assert status["a.csv"][0] == "loaded" and status["h.pdf"][0] == "unsupported"
+
+
+@pytest.mark.parametrize("text,date", [
+    ("yyyy-mm-dd", True), ("d/m/yy h:mm", True), ("mmm", True), ("[$-409]mmmm;@", True), ("m/d", True),
+    ("h:mm", False), ("mm:ss.0", False), ("[h]:mm:ss", False), ("h:mm AM/PM", False), ("General", False),
+    ('0 "days"', False), ("[Red]0.00", False), ("#,##0.00_);\\d0", False)])
+def test_cell_formats_that_show_dates(text, date):
+    from txnspark.sources.xlsx import shows_date
+
+    assert shows_date(text) == date
+
+
+def made_up_workbook(date1904: bool) -> bytes:
+    """One sheet with a date cell, a plain number, an error and text."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    text = lambda r, v: f'<c r="{r}" t="inlineStr"><is><t>{v}</t></is></c>'
+    rows = (f'<row>{text("A1", "Date")}{text("B1", "Description")}{text("C1", "Amount")}</row>'
+            f'<row><c r="A2" s="1"><v>43831.5</v></c>{text("B2", "rent")}<c r="C2"><v>-71.209999999999994</v></c></row>'
+            f'<row><c r="A3"><v>43831</v></c>{text("B3", "no date")}<c r="C3"><v>5</v></c></row>'
+            f'<row><c r="A4" s="1"><v>43831</v></c>{text("B4", "no amount")}<c r="C4" t="e"><v>#REF!</v></c></row>'
+            f'<row>{text("A5", "2020-02-03")}{text("B5", "text date")}<c r="C5" s="1"><v>12</v></c></row>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><workbookPr date1904="{int(date1904)}"/>'
+                                       '<sheets><sheet name="s" sheetId="1" r:id="r1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        zf.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        zf.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{rows}</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def test_workbooks_with_date_cells(spark, tmp_path):
+    made = [(1, 7, "uploads/a.xlsx", made_up_workbook(False)), (2, 8, "uploads/b.xlsx", made_up_workbook(True)),
+            (3, 8, "uploads/c.xlsx", b"cut off")]
+    spark.createDataFrame(made, "workbook_id long, account_id long, path string, content binary").withColumn(
+        "modified_at", F.lit(None).cast("timestamp_ntz")).write.parquet(str(tmp_path / "workbooks.parquet"))
+    got = {(r.workbook_id, r.record_no): (r.date, r.description, r.amount)
+           for r in I.ingest_workbooks(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert got == {(1, 1): (dt.datetime(2020, 1, 1, 12), "RENT", D("-71.21")),
+                   (2, 1): (dt.datetime(2024, 1, 2, 12), "RENT", D("-71.21"))}
+    assert {r.file_id: r.status for r in spark.read.parquet(str(tmp_path / "out/status")).collect()} == {
+        1: "loaded", 2: "loaded", 3: "error"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejected_and_kept_records_are_all_records(spark, scale):
+    from tests import sqlcheck
+
+    tables_dir = sqlcheck.data_dir(scale)
+    key = ["file_id", "record_no"]
+    kept = I.ingest_statements_strict(spark, tables_dir).select(key)
+    rejected = I.rejected_records(spark, tables_dir).checkpoint()
+    every = I.scan_csv(spark, tables_dir).select(key).union(I.scan_xlsx(spark, tables_dir).select(key))
+    found = kept.union(rejected.select(key))
+    assert every.exceptAll(found).isEmpty() and found.exceptAll(every).isEmpty()
+    copies = rejected.where("reason = 'duplicate'").selectExpr("kept_file_id file_id", "kept_record_no record_no")
+    assert copies.count() and copies.exceptAll(copies.join(kept, key, "left_semi")).isEmpty()
+    assert rejected.where("reason != 'duplicate' and kept_file_id is not null").isEmpty()

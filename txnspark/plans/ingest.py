@@ -69,9 +69,7 @@ FROM (SELECT *, CASE WHEN length > 52428800 THEN 'too_large'
 
 
 def _admitted(spark, tables_dir, reader: str, cap: int = ST.DEFAULT_CAP) -> DataFrame:
-    files = _files(spark, tables_dir)
-    ok = ST.admit(files, cap).where(F.col("reader") == reader).select("file_id")
-    return files.join(ok, "file_id")
+    return _files(spark, tables_dir).where(ST.admitted_reader(cap) == reader)
 
 
 def scan_csv_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,16 +90,14 @@ def scan_delimited_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _admitted(spark, tables_dir, "text").where(F.is_valid_utf8("content"))
     sep = f.select("file_id", F.when(F.instr(F.decode("content", "UTF-8"), "\t") > 0, "\t")
                    .otherwise(",").alias("separator"))
-    counts = ST.records(parsed_files(spark, tables_dir)).groupBy("file_id").agg(
+    counts = _records_of(spark, tables_dir, ["text"]).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"))
     return sep.join(counts, "file_id", "left").select(
         "file_id", "separator", F.coalesce("records", F.lit(0)).cast("long").alias("records"))
 
 
 def _records_of(spark, tables_dir, readers: list[str]) -> DataFrame:
-    files = _files(spark, tables_dir)
-    kinds = ST.admit(files).where(F.col("reader").isin(*readers)).select("file_id")
-    return ST.records(parsed_files(spark, tables_dir)).join(kinds, "file_id", "left_semi")
+    return ST.records(ST.parse(_files(spark, tables_dir).where(ST.admitted_reader().isin(*readers))))
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,25 +193,57 @@ def net_debit_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ strict ingest
 
-def strict_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Per-file strict rules: valid mappings only, parsed date and amount,
-    invalid and blank-description rows dropped (before cross-file
-    de-duplication).  Keeps ``path`` and ``account_id`` for what follows."""
-    roles = M.detect_strict(ST.headers(parsed)).where(M.missing_strict().isNull())
+def judged_records(parsed: DataFrame) -> DataFrame:
+    """Every record with its parsed fields and the first strict rule it breaks.
+
+    ``reason`` is ``missing columns``, ``bad date``, ``bad amount``, ``blank
+    description`` or null.
+    """
+    roles = M.detect_strict(ST.headers(parsed)).withColumn("missing", M.missing_strict())
     recs = ST.records(parsed).join(
-        roles.select("file_id", "date_pos", "description_pos", "amount_pos", "debit_pos", "credit_pos"),
+        roles.select("file_id", "missing", "date_pos", "description_pos", "amount_pos", "debit_pos", "credit_pos"),
         "file_id")
     pair = F.col("debit_pos").isNotNull() & F.col("credit_pos").isNotNull()
     amount = F.when(pair, credit_minus_debit(parse_amount(_cell("debit_pos")), parse_amount(_cell("credit_pos")))) \
         .otherwise(parse_amount(_cell("amount_pos")))
     desc = _cell("description_pos")
-    rows = recs.select("file_id", "record_no", parse_date(_cell("date_pos"), STRICT).alias("date"),
+    rows = recs.select("file_id", "record_no", "cells", "missing", parse_date(_cell("date_pos"), STRICT).alias("date"),
                        desc.alias("description"), amount.cast(MONEY).alias("amount"))
-    rows = rows.where(F.col("date").isNotNull() & F.col("amount").isNotNull()
-                      & (F.col("description").isNull() | has_visible("description")))
+    reason = (F.when(F.col("missing").isNotNull(), "missing columns").when(F.col("date").isNull(), "bad date")
+              .when(F.col("amount").isNull(), "bad amount")
+              .when(F.col("description").isNotNull() & ~has_visible("description"), "blank description"))
+    return rows.withColumn("reason", reason).drop("missing")
+
+
+def strict_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The records that break no strict rule, before cross-file
+    de-duplication.  Keeps ``path`` and ``account_id`` for what follows."""
+    rows = judged_records(parsed).where("reason is null").drop("reason", "cells")
     return rows.join(files.select("file_id", "account_id", "path"), "file_id")
 
 
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that the strict ingest leaves out, with the reason.
+
+    ``reason`` is as in :func:`judged_records`, or ``duplicate``; then
+    ``kept_file_id`` and ``kept_record_no`` name the record that was kept instead.
+    """
+    files = _files(spark, tables_dir).select("file_id", "account_id", "path")
+    judged = judged_records(parsed_files(spark, tables_dir, materialize=True)).checkpoint()
+    good = judged.where("reason is null").join(files, "file_id")
+    kept = dedupe_files(good).select(
+        *[F.col(c).alias(f"kept_{c}") for c in ("account_id", "date", "description", "amount", "file_id", "record_no")])
+    same = F.lit(True)
+    for c in ("account_id", "date", "description", "amount"):
+        same = same & F.col(c).eqNullSafe(F.col(f"kept_{c}"))
+    copies = good.join(kept, same).where("file_id != kept_file_id or record_no != kept_record_no")
+    none = F.lit(None)
+    return judged.where("reason is not null").select(
+        "file_id", "record_no", "reason", "cells", none.cast("long").alias("kept_file_id"),
+        none.cast("int").alias("kept_record_no")).unionByName(copies.select(
+            "file_id", "record_no", F.lit("duplicate").alias("reason"), "cells", "kept_file_id", "kept_record_no"))
+
+
 def dedupe_files(rows: DataFrame) -> DataFrame:
     """One row per (account, date, description as read, amount); the row of
     the smallest path, then smallest record number, is kept."""
@@ -279,18 +307,34 @@ def ingest_statements_strict(spark: SparkSession, tables_dir: str, out_path: str
 
 
 def ingest_folder(spark: SparkSession, folder: str, out_path: str | None = None,
-                  cap: int = ST.DEFAULT_CAP) -> DataFrame:
+                  cap: int = ST.DEFAULT_CAP, excel_dates: bool = False) -> DataFrame:
     """The strict ingest over a folder of uploaded statement files (see
     :func:`txnspark.sources.statements.files_from_folder`)."""
     return ingest_files_strict(ST.files_from_folder(spark, folder),
-                               out_path or fresh_folder(spark, "statements"), cap)
+                               out_path or fresh_folder(spark, "statements"), cap, excel_dates)
+
 
+def ingest_workbooks(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The strict ingest of Excel workbooks whose dates are real date cells.
 
-def ingest_files_strict(files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP) -> DataFrame:
+    Writes the same tables as :func:`ingest_statements_strict`; a workbook that
+    can't be opened only gets a status.
+    """
+    files = tables.read_table(spark, tables_dir, "workbooks").select(
+        F.col("workbook_id").alias("file_id"), "account_id", "path", "modified_at",
+        F.octet_length("content").cast("long").alias("length"), "content")
+    loaded = ingest_files_strict(files, out_path or fresh_folder(spark, "workbooks"), excel_dates=True)
+    return loaded.withColumnRenamed("file_id", "workbook_id")
+
+
+def ingest_files_strict(files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP,
+                        excel_dates: bool = False) -> DataFrame:
     """Strict ingest of a statement-file table; writes ``<out>/status`` and
-    ``<out>/transactions`` (partitioned by year) and returns the latter."""
+    ``<out>/transactions`` (partitioned by year) and returns the latter.
+
+    With ``excel_dates``, numbers in date-formatted workbook cells are dates."""
     spark = files.sparkSession
-    parsed = ST.parse(files, cap).checkpoint(eager=True)
+    parsed = ST.parse(files, cap, excel_dates=excel_dates).checkpoint(eager=True)
     # The per-file rules feed both the status table and the de-duplication.
     rows = strict_rows(parsed, files).checkpoint(eager=True)
     write_table(status_table(parsed, files, rows, cap), f"{out}/status")
@@ -383,7 +427,7 @@ def profile_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = cols.join(stats, ["file_id", "p"], "left").join(rows_per_file, "file_id", "left")
     rows = F.coalesce(F.col("file_rows"), F.lit(0))
     non_null = F.coalesce(F.col("non_null"), F.lit(0))
-    inferred = (F.when((non_null > 0) & (non_null == rows) & (F.coalesce(F.col("non_int"), F.lit(0)) == 0), "int64")
+    inferred = (F.when(rows == 0, "object").when((non_null > 0) & (non_null == rows) & (F.coalesce(F.col("non_int"), F.lit(0)) == 0), "int64")
                 .when(F.coalesce(F.col("non_num"), F.lit(0)) == 0, "float64").otherwise("object"))
     return t.select("file_id", (F.col("p") + 1).cast("int").alias("position"), "column_name",
                     rows.cast("long").alias("rows"), F.col("n_columns").cast("int").alias("n_columns"),

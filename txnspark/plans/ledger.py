@@ -39,6 +39,13 @@ def ledger_frame(spark: SparkSession, tables_dir: str, sequenced: bool = True) -
     return L.build_ledger(tables.txn_lines(spark, tables_dir), sequenced)
 
 
+def posting_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``date`` of every ledger row, copies included, so that its range costs no shuffle."""
+    if spark.conf.get(LEDGER_PATH_CONF, None):
+        return ledger_frame(spark, tables_dir).select("date")
+    return L.valid_lines(tables.txn_lines(spark, tables_dir)).select(F.col("posted_at").alias("date"))
+
+
 def loaded_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The simple app's loaded lines: valid time and amount, copies kept,
     description trimmed with case kept."""
@@ -185,8 +192,13 @@ FROM txn_lines"""
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` ledger rows in sequence order."""
-    t = ledger_frame(spark, tables_dir)
-    return t.orderBy("row_seq").limit(n).select("row_seq", "tx_id", "date", "description", "amount")
+    if spark.conf.get(LEDGER_PATH_CONF, None):
+        t = ledger_frame(spark, tables_dir).orderBy("row_seq").limit(n)
+    else:
+        # Only the first lines are numbered, not the whole ledger.
+        kept = L.dedupe(L.valid_lines(tables.txn_lines(spark, tables_dir)))
+        t = L.enrich(L.sequence_by_date(kept.orderBy(*L.sequence_order()).limit(n)))
+    return t.orderBy("row_seq").select("row_seq", "tx_id", "date", "description", "amount")
 
 
 PREVIEW_SQL = with_ledger(

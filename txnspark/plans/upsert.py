@@ -3,9 +3,10 @@
 ``upsert_ledger`` applies the lines that arrived since the last applied
 cutoff (``ingested_at`` in (previous, cutoff]) and replaces only the ledger
 partitions they touch; ``upsert_index`` then refreshes the index partitions
-touched by those lines or by vectors made since the previous cutoff.  The
+touched by lines or vectors since the index's own previous cutoff.  The
 applied cutoffs are kept in ``<table>/_cutoffs``; re-running with the same
-cutoff changes nothing.
+cutoff changes nothing, and a job that stopped between the two steps catches
+up on its next run.
 """
 
 from __future__ import annotations
@@ -37,9 +38,8 @@ def _window(col: str, prev, cutoff):
     return c if prev is None else c & (F.col(col) > F.lit(prev).cast("timestamp_ntz"))
 
 
-def upsert_ledger(lines: DataFrame, table_path: str, cutoff) -> DataFrame:
-    """Apply lines with ``ingested_at <= cutoff`` not applied yet.  Returns
-    the touched (month, bucket) pairs."""
+def upsert_ledger(lines: DataFrame, table_path: str, cutoff) -> None:
+    """Apply lines with ``ingested_at <= cutoff`` not applied yet."""
     spark = lines.sparkSession
     prev = _last_cutoff(spark, table_path)
     delta = lines.where(_window("ingested_at", prev, cutoff))
@@ -49,7 +49,16 @@ def upsert_ledger(lines: DataFrame, table_path: str, cutoff) -> DataFrame:
         INC.rebuild_ledger_partitions(spark, f"{table_path}/_raw", table_path, parts)
     if prev is None or cutoff > prev:
         _record_cutoff(spark, table_path, cutoff)
-    return parts
+
+
+def _touched_since(spark, table_path: str, prev) -> DataFrame:
+    """(month, bucket) pairs of the ledger that lines applied after ``prev`` touched.
+
+    The raw store's folders name the batch, in the order of the cutoffs, so only
+    folder names are compared.
+    """
+    raw = read_written(spark, f"{table_path}/_raw", f"line_id bigint, {INC.PART_DDL}, batch string")
+    return INC.touched(raw if prev is None else raw.where(F.col("batch") > f"upsert-{_tag(prev)}"))
 
 
 def _tag(cutoff) -> str:
@@ -79,17 +88,16 @@ def ledger_upsert(spark: SparkSession, tables_dir: str, cutoffs: list | None = N
     return INC.read_ledger(spark, path)
 
 
-def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff,
-                 ledger_parts: DataFrame) -> None:
-    """Refresh the index partitions touched by the ledger change or by
-    vectors made in (previous cutoff, cutoff]."""
+def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff) -> None:
+    """Refresh the index partitions that ledger changes or vectors touched
+    since the cutoff that the index was last brought to."""
     spark = vectors.sparkSession
     prev = _last_cutoff(spark, index_path)
     usable = vectors.where(F.col("embedding").isNotNull() & (F.col("embedded_at") <= F.lit(cutoff).cast("timestamp_ntz")))
     fresh = usable.where(_window("embedded_at", prev, cutoff)).select("line_id")
     ledger_all = read_written(spark, ledger_path, f"{LEDGER_DDL}, {INC.PART_DDL}")
     by_vector = ledger_all.join(fresh, "line_id", "left_semi").select(*INC.PART).distinct()
-    parts = ledger_parts.unionByName(by_vector).distinct().checkpoint(eager=True)
+    parts = _touched_since(spark, ledger_path, prev).unionByName(by_vector).distinct().checkpoint(eager=True)
     if not parts.isEmpty():
         t = INC.read_partitions(spark, ledger_path, parts)
         rows = t.select(*record_columns(), document(t).alias("document"), *INC.PART)
@@ -118,8 +126,8 @@ def index_upsert(spark: SparkSession, tables_dir: str, cutoffs: list | None = No
     lines = tables.txn_lines(spark, tables_dir)
     vectors = tables.txn_vectors(spark, tables_dir)
     for c in cutoffs or _default_cutoffs(lines):
-        parts = upsert_ledger(lines, f"{root}/ledger", c)
-        upsert_index(f"{root}/ledger", vectors, f"{root}/index", c, parts)
+        upsert_ledger(lines, f"{root}/ledger", c)
+        upsert_index(f"{root}/ledger", vectors, f"{root}/index", c)
     return read_upserted_index(spark, f"{root}/index")
 
 

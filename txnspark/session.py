@@ -36,7 +36,8 @@ def work_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``.  When the session has none
     (a bare local session) a folder beside the session's warehouse is
-    registered as the checkpoint folder, so every executor sees the same path.
+    registered as the checkpoint folder.  A cluster whose warehouse is a local
+    path has to set it, as its machines would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = warehouse.rstrip("/") + "/_txnspark_work"
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -98,10 +98,10 @@ def parse_file(content: bytes | None, reader: str) -> tuple[list[str] | None, li
     """(header, data records bound to the header, error) of one file."""
     if content is None:
         return None, [], "file content could not be read"
-    if reader == "xlsx":
+    if reader in ("xlsx", "dated xlsx"):
         try:
             from txnspark.sources.xlsx import read_first_sheet
-            rows = read_first_sheet(content)
+            rows = read_first_sheet(content, dates=reader == "dated xlsx")
         except Exception as exc:
             return None, [], f"workbook cannot be opened: {type(exc).__name__}"
     else:
@@ -135,7 +135,8 @@ def _parse_batches(batches):
         yield pd.DataFrame({"file_id": fid, "record_no": rno, "header": hdr, "cells": cls, "error": err})
 
 
-def parse(files: DataFrame, cap: int = DEFAULT_CAP, partitions: int | None = None) -> DataFrame:
+def parse(files: DataFrame, cap: int = DEFAULT_CAP, partitions: int | None = None,
+          excel_dates: bool = False) -> DataFrame:
     """Parse every admitted file: ``(file_id, record_no, header, cells, error)``.
 
     Row ``record_no = 0`` exists for every admitted file and holds its header
@@ -145,12 +146,16 @@ def parse(files: DataFrame, cap: int = DEFAULT_CAP, partitions: int | None = Non
     kept and no file bytes are shuffled.  Arrow input batches close at
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default) as
     well as at the record limit, so a Python worker holds only a few files
-    (each at most the size cap) at a time.
+    (each at most the size cap) at a time.  With ``excel_dates``, numbers in
+    date-formatted workbook cells are read as ``yyyy-MM-dd HH:mm:ss`` and errors as null.
     """
     spark = files.sparkSession
     ship_package(spark)
     n = partitions or spark.sparkContext.defaultParallelism
-    todo = files.select("file_id", "content", admitted_reader(cap).alias("reader")) \
+    reader = admitted_reader(cap)
+    if excel_dates:
+        reader = F.when(reader == "xlsx", "dated xlsx").otherwise(reader)
+    todo = files.select("file_id", "content", reader.alias("reader")) \
         .where(F.col("reader").isNotNull())
     if todo.rdd.getNumPartitions() < n:
         todo = todo.repartition(n, "file_id")
