@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -45,9 +46,12 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     For sets of at most u shingles the difference has at most (100 - percent) /
     (100 + percent) * 2u elements.  An empty part gives no key unless so many parts are
-    empty that the others might all differ.  Sets too small to differ give no key.
+    empty that the others might all differ; as very different sets share empty parts, there
+    are more parts where elements are few for each.  Sets too small to differ give no key.
     """
     starts, keys = _levels(percent), []
+    # The share of parts that the smallest sets of a level leave empty, with room for chance.
+    spare = 3.5 * exp(-(percent / 100) ** 2 * (100 + percent) / (200 - 2 * percent)) if percent < 100 else 0
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
     if own < 0:
         return np.zeros(0, np.uint64)
@@ -56,7 +60,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * 2 * (starts[level + 1] - 1) // (100 + percent)
         if not differ:
             continue
-        parts = differ + 2
+        parts = differ + 2 + int(spare * differ)
         part = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part)
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
@@ -74,12 +78,16 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64), pa.int64())
 
 
+def _name(shingles: np.ndarray) -> int:
+    """The ``set_id`` of a set of shingles."""
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def sign(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, keys`` of every document; ``set_id`` is null for empty texts."""
     def rows(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
         sets = [distinct(shingle_hashes(t, size)) for t in texts]
-        names = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None
-                 for s in sets]
+        names = [_name(s) if len(s) else None for s in sets]
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()),
              pa.array([part_keys(s, percent).tobytes() for s in sets], pa.binary())],
@@ -167,18 +175,18 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
 
     # One document stands for each set.  Only these leave their task, as shingles.
     standing = (signed.select("set_id", "doc_id").join(placed, "set_id", "left_semi")
-                .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint())
+                .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     slots = chosen(standing.select("doc_id"))
 
     def sets(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        held = may_hold(slots, ids)
+        found = [distinct(shingle_hashes(t, size)) for t, h in zip(texts, may_hold(slots, ids)) if h]
+        found = [s for s in found if len(s)]
         return pa.RecordBatch.from_arrays(
-            [ids.filter(pa.array(held)),
-             pa.array([distinct(shingle_hashes(t, size)).tobytes() for t, h in zip(texts, held) if h], pa.binary())],
-            ["doc_id", "shingles"])
+            [pa.array([_name(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+            ["set_id", "shingles"])
 
-    shingles = (map_texts(docs, sets, "doc_id long, shingles binary").join(standing, "doc_id")
-                .dropDuplicates(["set_id"]).drop("doc_id"))
+    # Rows that repeat an id, or that the bitmap lets pass, bring sets that are known or not asked for.
+    shingles = map_texts(docs, sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["member", "set_id"], ascending=[False, True])
