@@ -12,6 +12,7 @@ and have to be verified, but none is ever missed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -74,17 +75,27 @@ def golomb_decode(blob: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.uint64)
 
 
+class Bitmap:
+    """Bits that are compressed on their way to the executors and in the files there."""
+
+    def __init__(self, packed: bytes):
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+
+    def __reduce__(self) -> tuple:
+        return Bitmap, (zlib.compress(self.bits, 1),)
+
+
 class Slots:
     """The bitmap of repeated fingerprints, broadcast to the executors."""
 
     def __init__(self, spark, bits: np.ndarray, slot_bits: int):
-        self._shared = spark.sparkContext.broadcast(bits)
+        self._shared = spark.sparkContext.broadcast(Bitmap(zlib.compress(bits, 1)))
         self._slot_bits = slot_bits
 
     def test(self, fingerprints: np.ndarray) -> np.ndarray:
         """Which 64-bit fingerprints may occur more than once."""
         slot = (fingerprints >> np.uint64(64 - self._slot_bits)).astype(np.int64)
-        return (self._shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+        return (self._shared.value.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
 
 
 def chosen(ids: DataFrame) -> Slots:
