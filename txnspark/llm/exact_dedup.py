@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnspark.llm.exchange import SLOT_BITS, repeated
-from txnspark.llm.words import documents, id_and_text, map_texts
+from txnspark.llm.words import documents, id_and_text, map_texts, small_batches
 from txnspark.session import ship_package
 
 
@@ -39,6 +39,7 @@ def exact_copies(docs: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
     an id.  An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     slots = repeated(id_and_text(docs), lambda b: _heads(_digests(b.column(1).to_pylist())), slot_bits)
 
     def mark(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:

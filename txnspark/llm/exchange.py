@@ -29,7 +29,7 @@ WIDTH = 48
 #: Slots of the bitmap: 2**27 take 16 MB.
 SLOT_BITS = 27
 #: Fingerprints that a task holds before it sends them.
-BUFFER = 4_000_000
+BUFFER = 1_000_000
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -115,7 +115,7 @@ def repeated(rows: DataFrame, fingerprints: Callable[[pa.RecordBatch], np.ndarra
     With ``least=1``, those of all fingerprints.
     """
     spark = rows.sparkSession
-    owner_bits = max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    owner_bits = max(8, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     owner_bits = min(owner_bits, slot_bits - 3)
 
     def lists(values: np.ndarray) -> pa.RecordBatch:

@@ -14,6 +14,7 @@ from txnspark.session import ship_package, work_root
 
 #: Texts that are worked on at a time, to bound the memory of a worker.
 SLICE = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -22,6 +23,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand Python at most ``SLICE`` rows at a time, as texts may be long."""
+    if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= SLICE:
+        spark.conf.set(_BATCH_ROWS, SLICE)
+
+
 def map_texts(docs: DataFrame, rows: Callable[..., pa.RecordBatch], schema: str,
               more: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``rows(doc ids, UTF-8 texts, *more columns)`` to each Arrow batch of ``docs``.
@@ -30,6 +37,7 @@ def map_texts(docs: DataFrame, rows: Callable[..., pa.RecordBatch], schema: str,
     """
     ship_package(docs.sparkSession)
     work_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
