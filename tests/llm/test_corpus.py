@@ -96,7 +96,8 @@ def test_similar_sets_share_a_part():
             b = a.copy()
             while len(np.intersect1d(a, b)) * 100 >= percent * len(np.union1d(a, b)):
                 if not np.array_equal(a, b):
-                    assert np.isin(ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent)).any()
+                    (x, least), (y, other) = ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent)
+                    assert np.isin(x, y).sum() >= max(1, least, other)
                 b[rng.integers(0, n)] = rng.integers(0, 2**63)
                 b = np.unique(b)
                 n = len(b)

@@ -4,10 +4,10 @@ Each document is the set of its shingles.  Sets that can be similar share a part
 the shingles are dealt into one part more than two similar sets can differ in, plus
 one, so at least two parts agree.  The sets that share parts with the same
 smallest set form a group, and large groups are cut into blocks.  A block stores the
-union of its members' shingles.  A set from elsewhere that shares a part with the
-block is first held against this union, which bounds its overlap with every member.
-Only if that bound reaches the threshold is the block opened.  Links within a
-block are reported as a spanning forest, never as all pairs.
+union of its members' shingles.  A set from elsewhere that shares parts with the
+block in enough places is first held against this union, which bounds its overlap
+with every member.  Only if that bound reaches the threshold is the block opened.
+Links within a block are reported as a spanning forest, never as all pairs.
 """
 
 from __future__ import annotations
@@ -41,20 +41,21 @@ def _levels(percent: int) -> list[int]:
     return starts
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity reaches ``percent``.
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a set's parts, and how many of them every similar set has too.
 
     For sets of at most u shingles the difference has at most (100 - percent) /
     (100 + percent) * 2u elements.  An empty part gives no key unless so many parts are
     empty that the others might all differ; as very different sets share empty parts, there
     are more parts where elements are few for each.  Sets too small to differ give no key.
+    Every element that differs changes one part, so all other parts agree.
     """
-    starts, keys = _levels(percent), []
+    starts, keys, agree = _levels(percent), [], []
     # The share of parts that the smallest sets of a level leave empty, with room for chance.
     spare = 3.5 * exp(-(percent / 100) ** 2 * (100 + percent) / (200 - 2 * percent)) if percent < 100 else 0
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
     if own < 0:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), 0
     scrambled = mix(shingles + _ODD)
     for level in (own, own + 1):
         differ = (100 - percent) * 2 * (starts[level + 1] - 1) // (100 + percent)
@@ -66,12 +67,14 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
         sums = np.add.reduceat(scrambled[order], cuts)
         part = part[order][cuts]
+        # A similar set may give no keys for its empty parts.
+        agree.append(max(1, len(part) - differ))
         if len(part) <= differ:
             full = np.zeros(parts, np.uint64)
             full[part] = sums
             part, sums = np.arange(parts), full
         keys.append(mix(sums + mix(part.astype(np.uint64) * _ODD + np.uint64(level))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return (np.concatenate(keys), min(agree)) if keys else (np.zeros(0, np.uint64), 0)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -84,20 +87,27 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def sign(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys`` of every document; ``set_id`` is null for empty texts."""
+    """``doc_id, n_shingles, set_id, keys, agree`` of every document; ``set_id`` is null for empty texts.
+
+    ``keys`` and ``agree`` are those of ``part_keys``.
+    """
     def rows(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
         sets = [distinct(shingle_hashes(t, size)) for t in texts]
         names = [_name(s) if len(s) else None for s in sets]
+        parts = [part_keys(s, percent) for s in sets]
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()),
-             pa.array([part_keys(s, percent).tobytes() for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "keys"])
+             pa.array([k.tobytes() for k, _ in parts], pa.binary()), pa.array([n for _, n in parts], pa.int32())],
+            ["doc_id", "n_shingles", "set_id", "keys", "agree"])
 
-    return map_texts(docs, rows, "doc_id long, n_shingles long, set_id long, keys binary")
+    return map_texts(docs, rows, "doc_id long, n_shingles long, set_id long, keys binary, agree int")
 
 
 def _shared_parts(signed: DataFrame) -> DataFrame:
-    """``key, set_id, home``: parts that several sets have, and each set's group."""
+    """``key, set_id, home``: parts that several sets have, and each set's group.
+
+    Sets with fewer such parts than they share with any similar set are left out.
+    """
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
         return np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
 
@@ -109,9 +119,11 @@ def _shared_parts(signed: DataFrame) -> DataFrame:
             sizes = [len(k) // 8 for k in batch.column(0).to_pylist()]
             sets = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), sizes).astype(np.int64)
             kept = slots.test(keys)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            kept &= (np.bincount(row[kept], minlength=len(sizes)) >= batch.column(2).to_numpy())[row]
             yield pa.RecordBatch.from_arrays([_signed(keys[kept]), pa.array(sets[kept])], ["key", "set_id"])
 
-    parts = (signed.where("set_id is not null").select("keys", "set_id")
+    parts = (signed.where("set_id is not null").select("keys", "set_id", "agree")
              .mapInArrow(keep, "key long, set_id long").distinct())
     first = (parts.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
              .where("first < last").drop("last"))
@@ -162,10 +174,14 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     placed = homes.join(blocks, "home").select("set_id", block.alias("block")).checkpoint()
 
     # Which blocks hold a part of a set: each part lists its blocks once, whatever its members.
+    # A set visits a block only if it has as many parts there as it shares with any similar set.
     held = parts.select("key", "set_id").join(placed, "set_id")
     where = held.groupBy("key").agg(F.collect_set("block").alias("blocks")).where(F.size("blocks") > 1)
     guests = (held.join(where, "key")
-              .select("set_id", F.explode(F.filter("blocks", lambda b: b < F.col("block"))).alias("block")).distinct())
+              .select("set_id", F.explode(F.filter("blocks", lambda b: b < F.col("block"))).alias("block"))
+              .groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("shared"))
+              .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
+              .where("shared >= agree").select("set_id", "block").checkpoint())
     counts = guests.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("n"))
     turn = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
     visits = guests.join(counts, "block").select("set_id", "block", turn.alias("turn"), F.lit(False).alias("member"))
