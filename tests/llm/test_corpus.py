@@ -111,8 +111,9 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_shared_passages(docs):
     found = {(r.doc_id, r.match_id) for r in substring_dedup.shared_passages(docs).collect()}
-    assert {(21, 20), (22, 20), (23, 20), (24, 20)} <= found
-    assert {a for a, _ in found} == {21, 22, 23, 24}
+    # The very long text begins with the words of document 3, as both come from one seed.
+    assert {(21, 20), (22, 20), (23, 20), (24, 20), (35, 3)} <= found
+    assert {a for a, _ in found} == {21, 22, 23, 24, 35}
 
 
 def test_compact_windows_cover_every_stretch():
