@@ -116,6 +116,23 @@ def test_shared_passages(docs):
     assert {a for a, _ in found} == {21, 22, 23, 24, 35}
 
 
+def test_passages_whose_sentences_stand_alone_earlier(spark):
+    """Made-up licence texts of 60 words: earlier documents quote each sentence, or most of the text."""
+    rows, want = [], {}
+    for n in range(12):
+        passage = words(60, 4000 + n)
+        rows += [(n * 100 + k, f"{prose(40, n * 100 + k)} {' '.join(passage[k * 10:k * 10 + 10])} {prose(40, k + 7000)}")
+                 for k in range(6)]
+        rows += [(n * 100 + 10 + k, f"{prose(60, n * 90 + k)} {' '.join(passage[k * 15:k * 15 + 30])}") for k in range(3)]
+        rows += [(n * 100 + k, f"{prose(30 + k, n * 80 + k)} {' '.join(passage)} {prose(50, n * 70 + k)}") for k in (50, 60, 70)]
+        want |= {(n * 100 + k, n * 100 + 50): (30 + k, 89 + k) for k in (60, 70)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = substring_dedup.shared_passages(docs).where("doc_id % 100 > 50").collect()
+    for (doc, match), (first, last) in want.items():
+        assert any(r.doc_id == doc and r.match_id == match and r.first_word <= first and r.last_word >= last
+                   for r in found), (doc, match)
+
+
 def test_compact_windows_cover_every_stretch():
     rng = random.Random(3)
     for _ in range(40):

@@ -109,27 +109,31 @@ def may_hold(slots: Slots, ids: pa.Array) -> np.ndarray:
 
 
 def repeated(rows: DataFrame, fingerprints: Callable[[pa.RecordBatch], np.ndarray],
-             slot_bits: int = SLOT_BITS, least: int = 2) -> Slots:
+             slot_bits: int = SLOT_BITS, least: int = 2, ending: int = 0) -> Slots:
     """The slots of all fingerprints that ``fingerprints(batch)`` yields more than once.
 
-    With ``least=1``, those of all fingerprints.
+    With ``least=1``, those of all fingerprints.  With ``ending``, those that differ in so many
+    bits after the first 32, but not in the first 32.
     """
+    width = 32 + ending if ending else WIDTH
     spark = rows.sparkSession
     owner_bits = max(8, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     owner_bits = min(owner_bits, slot_bits - 3)
 
     def lists(values: np.ndarray) -> pa.RecordBatch:
-        values, counts = np.unique(values >> np.uint64(64 - WIDTH), return_counts=True)
+        values, counts = np.unique(values >> np.uint64(64 - width), return_counts=True)
+        if ending:
+            counts[:] = 0
         owners, again, blobs = [], [], []
         for several in (False, True):
             part = values[(counts >= least) == several]
-            owner = (part >> np.uint64(WIDTH - owner_bits)).astype(np.int64)
+            owner = (part >> np.uint64(width - owner_bits)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(owner)) + 1
             for piece in np.split(part, cuts) if len(part) else []:
-                o = int(piece[0]) >> (WIDTH - owner_bits)
+                o = int(piece[0]) >> (width - owner_bits)
                 owners.append(o)
                 again.append(several)
-                blobs.append(golomb_encode(piece - np.uint64(o << (WIDTH - owner_bits))))
+                blobs.append(golomb_encode(piece - np.uint64(o << (width - owner_bits))))
         return pa.RecordBatch.from_arrays(
             [pa.array(owners, pa.int32()), pa.array(again, pa.bool_()), pa.array(blobs, pa.binary())],
             ["owner", "again", "hashes"])
@@ -149,8 +153,10 @@ def repeated(rows: DataFrame, fingerprints: Callable[[pa.RecordBatch], np.ndarra
         once = [golomb_decode(x) for x in group.hashes[~group.again]]
         found = [golomb_decode(x) for x in group.hashes[group.again]]
         every = np.sort(np.concatenate(once + [distinct(np.concatenate(found))] if found else once))
+        if ending:
+            every = distinct(every) >> np.uint64(ending) << np.uint64(ending)
         found.append(every[1:][every[1:] == every[:-1]])
-        slots = distinct(np.concatenate(found) >> np.uint64(WIDTH - slot_bits))
+        slots = distinct(np.concatenate(found) >> np.uint64(width - slot_bits))
         return pd.DataFrame({"owner": [key[0]], "slots": [golomb_encode(slots)]})
 
     answers = (rows.mapInArrow(send, "owner int, again boolean, hashes binary")
