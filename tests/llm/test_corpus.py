@@ -246,6 +246,13 @@ def test_pairs_of_terms_matter():
     assert np.mean(right) > 0.95 and 0 <= model.score(b"") <= 1
 
 
+def test_few_labels_teach_rare_terms(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic in (0, 1)")
+    got = toxicity.score_documents(spark, sf001).where("held_out").join(labels, "doc_id").collect()
+    toxic = [r.predicted for r in got if r.toxic == 1]
+    assert np.mean(toxic) >= 0.5 and np.mean([r.predicted for r in got if r.toxic == 0]) < 0.05
+
+
 def test_odd_and_empty_tables(spark, docs, rows, empty):
     codec = sentencepiece_codec.Codec.load(os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL))
     model = toxicity.fit([], np.zeros(0))

@@ -21,6 +21,8 @@ TERMS, FACTORS = 1 << 18, 6
 #: At most this many labelled documents are used for learning.
 SAMPLE = 12_000
 THRESHOLD = 0.3
+#: Rare terms are learnt from this many texts on, if their labels stand out by so many standard deviations.
+RARE, TELLING = 3, 2.5
 
 
 def word_terms(word: str) -> np.ndarray:
@@ -84,17 +86,23 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, least: int = 40, epochs: in
         batch: int = 64, decay: float = 0.05, seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batches with a step size of its own for every weight.
 
-    Terms in fewer than ``least`` texts keep a weight of 0, as they would only be learnt by heart.
+    Terms in fewer than ``least`` texts keep a weight of 0, as they would only be learnt by heart,
+    unless they are in ``RARE`` texts or more whose labels differ from the others by over
+    ``TELLING`` standard deviations.  So a small table teaches its telling terms too.
     """
-    texts = np.zeros(TERMS, np.int64)
-    for own in terms:
-        texts[distinct(own)] += 1
-    terms = [own[texts[own] >= least] for own in terms]
+    share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
+    texts, toxic = np.zeros(TERMS, np.int64), np.zeros(TERMS)
+    for own, label in zip(terms, labels):
+        own = distinct(own)
+        texts[own] += 1
+        toxic[own] += label
+    telling = np.abs(toxic - texts * share) >= TELLING * np.sqrt(texts * share * (1 - share))
+    known = (texts >= least) | (telling & (texts >= RARE))
+    terms = [own[known[own]] for own in terms]
     rng = np.random.default_rng(seed)
     weights = np.zeros((TERMS, FACTORS + 1), np.float32)
-    weights[:, 1:] = rng.normal(0, 0.05, (TERMS, FACTORS)) * (texts >= least)[:, None]
+    weights[:, 1:] = rng.normal(0, 0.05, (TERMS, FACTORS)) * known[:, None]
     speed = np.full(weights.shape, 1e-3, np.float32)
-    share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
     bias = float(np.log(share / (1 - share)))
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // batch)):
