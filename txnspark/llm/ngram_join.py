@@ -4,10 +4,11 @@ Each document is the set of its shingles.  Sets that can be similar share a part
 the shingles are dealt into one part more than two similar sets can differ in, plus
 one, so at least two parts agree.  The sets that share parts with the same
 smallest set form a group, and large groups are cut into blocks.  A block stores the
-union of its members' shingles.  A set from elsewhere that shares parts with the
-block in enough places is first held against this union, which bounds its overlap
-with every member.  Only if that bound reaches the threshold is the block opened.
-Links within a block are reported as a spanning forest, never as all pairs.
+union of its members' shingles.  A set from elsewhere is first held against this union,
+which bounds its overlap with every member.  Only if that bound reaches the threshold is the
+block opened.  Links are reported as a spanning forest, never as all pairs, and sets that are
+already connected visit no more of each other's blocks, so a group of near copies costs
+about as much as it has members.
 """
 
 from __future__ import annotations
@@ -132,10 +133,10 @@ def _shared_parts(signed: DataFrame) -> DataFrame:
     return shared.drop("first").join(home, "set_id")
 
 
-def _forest(members: list[np.ndarray], others: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _forest(members: list[np.ndarray], others: list[np.ndarray], percent: int, inside: bool) -> list[tuple[int, int]]:
     """Links as pairs of positions, members first; enough to connect what is similar.
 
-    Others are held against members only.
+    Others are held against members only; members against each other only if ``inside``.
     """
     sizes = np.array([len(m) for m in members])
     flat = np.concatenate(members)
@@ -154,6 +155,8 @@ def _forest(members: list[np.ndarray], others: list[np.ndarray], percent: int) -
             at = np.minimum(np.searchsorted(union, own), len(union) - 1)
             if 100 * int((union[at] == own).sum()) < percent * len(own):
                 continue
+        elif not inside:
+            continue
         low, high = np.searchsorted(tokens, own), np.searchsorted(tokens, own, "right")
         counts = high - low
         at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -165,32 +168,21 @@ def _forest(members: list[np.ndarray], others: list[np.ndarray], percent: int) -
     return links
 
 
-def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of ``set_id`` that connect all similar sets."""
-    parts = _shared_parts(signed).checkpoint()
-    homes = parts.select("set_id", "home").distinct()
-    blocks = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("n")))
-    placed = homes.join(blocks, "home").select("set_id", block.alias("block")).checkpoint()
+def _open_blocks(docs: DataFrame, signed: DataFrame, placed: DataFrame, visits: DataFrame, size: int, percent: int,
+                 inside: bool) -> DataFrame:
+    """Pairs ``a, b`` of similar sets: of a block's members, if ``inside``, and of a visitor and a member.
 
-    # Which blocks hold a part of a set: each part lists its blocks once, whatever its members.
-    # A set visits a block only if it has as many parts there as it shares with any similar set.
-    held = parts.select("key", "set_id").join(placed, "set_id")
-    where = held.groupBy("key").agg(F.collect_set("block").alias("blocks")).where(F.size("blocks") > 1)
-    guests = (held.join(where, "key")
-              .select("set_id", F.explode(F.filter("blocks", lambda b: b < F.col("block"))).alias("block"))
-              .groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("shared"))
-              .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
-              .where("shared >= agree").select("set_id", "block").checkpoint())
-    counts = guests.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("n"))
+    ``placed`` has the block of each set, ``visits`` the other blocks that sets are held against.
+    """
+    counts = visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("n"))
     turn = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
-    visits = guests.join(counts, "block").select("set_id", "block", turn.alias("turn"), F.lit(False).alias("member"))
-    members = (placed.join(counts, "block", "left")
-               .select("set_id", "block", F.explode(F.sequence(F.lit(0), F.coalesce("n", F.lit(1)) - 1)).alias("turn"),
-                       F.lit(True).alias("member")))
+    turns = F.explode(F.sequence(F.lit(0), F.coalesce("n", F.lit(1)) - 1))
+    rows = (visits.join(counts, "block").select("set_id", "block", turn.alias("turn"), F.lit(False).alias("member"))
+            .union(placed.join(counts, "block", "left" if inside else "inner")
+                   .select("set_id", "block", turns.alias("turn"), F.lit(True).alias("member"))).checkpoint())
 
     # One document stands for each set.  Only these leave their task, as shingles.
-    standing = (signed.select("set_id", "doc_id").join(placed, "set_id", "left_semi")
+    standing = (signed.select("set_id", "doc_id").join(rows, "set_id", "left_semi")
                 .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     slots = chosen(standing.select("doc_id"))
 
@@ -207,12 +199,55 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["member", "set_id"], ascending=[False, True])
         found = [np.frombuffer(s, np.uint64) for s in group.shingles]
-        names, inside = group.set_id.to_numpy(), int(group.member.sum())
-        links = _forest(found[:inside], found[inside:], percent) if inside else []
+        names, members = group.set_id.to_numpy(), int(group.member.sum())
+        links = _forest(found[:members], found[members:], percent, inside and group.turn.iloc[0] == 0) if members else []
         return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype="int64")
 
-    return (visits.union(members).join(shingles, "set_id")
-            .groupBy("block", "turn").applyInPandas(link, "a long, b long"))
+    return rows.join(shingles, "set_id").groupBy("block", "turn").applyInPandas(link, "a long, b long")
+
+
+def _visits(parts: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """``set_id, block``: earlier blocks that may hold sets similar to a set that has no link to them yet.
+
+    ``placed`` has the block and the component of each set.  A set visits a block only if sets of other
+    components hold as many of its parts there as it shares with any similar set.  So a group of
+    near copies that already is one component causes no visits, however large it is.
+    """
+    held = parts.select("key", "set_id").join(placed, "set_id")
+    where = (held.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .groupBy("key").agg(F.collect_list(F.struct("block", "low", "high")).alias("blocks"),
+                                 F.min("low").alias("low"), F.max("high").alias("high"))
+             .where((F.col("low") < F.col("high")) & (F.size("blocks") > 1)).select("key", "blocks"))
+    strange = F.filter("blocks", lambda b: (b.block < F.col("block")) & ((b.low != F.col("root")) | (b.high != F.col("root"))))
+    return (held.join(where, "key").select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block"))
+            .groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("shared"))
+            .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
+            .where("shared >= agree").select("set_id", "block"))
+
+
+def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``set_id`` that connect all similar sets.
+
+    At first, sets meet in their own block and in the first block of their group.  What this connects
+    need not meet again: only sets of different components visit each other's blocks.
+    """
+    parts = _shared_parts(signed).checkpoint()
+    homes = parts.select("set_id", "home").distinct()
+    blocks = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"))
+    number = F.pmod(F.xxhash64("set_id"), F.col("n"))
+    placed = homes.join(blocks, "home").select("set_id", F.xxhash64("home", number).alias("block"),
+                                               F.xxhash64("home", F.lit(0).cast("long")).alias("first")).checkpoint()
+    near = _open_blocks(docs, signed, placed.select("set_id", "block"),
+                        placed.where("block != first").select("set_id", F.col("first").alias("block")),
+                        size, percent, inside=True)
+    roots = connected_components(near)
+    known = (placed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("set_id", "block", F.coalesce("root", "set_id").alias("root")).checkpoint())
+    visits = _visits(parts, known, signed).checkpoint()
+    linked = known.where("set_id != root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    if visits.isEmpty():
+        return linked
+    return linked.union(_open_blocks(docs, signed, known.select("set_id", "block"), visits, size, percent, inside=False))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
