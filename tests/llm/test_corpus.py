@@ -1,8 +1,10 @@
 """Corpus operators against brute force, exact round trips and built cases."""
 
 import hashlib
+import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -133,6 +135,21 @@ def test_passages_whose_sentences_stand_alone_earlier(spark):
                    for r in found), (doc, match)
 
 
+def test_near_copies_whose_sentences_stand_alone_earlier(spark):
+    """Made-up passages of 60 words with one word changed; earlier documents quote each sentence of them."""
+    rows, pairs = [], set()
+    for n in range(60):
+        passage, at = words(60, 6000 + n), n * 100
+        rows += [(at + k, f"{prose(40, at + k)} {' '.join(passage[k * 10:k * 10 + 10])} {prose(40, at + k + 9000)}")
+                 for k in range(6)]
+        changed = [*passage[:n], "zzz", *passage[n + 1:]]
+        rows += [(at + 50, f"{prose(50, at + 50)} {' '.join(passage)}"), (at + 60, f"{' '.join(changed)} {prose(50, at + 60)}")]
+        pairs.add((at + 60, at + 50))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {(r.doc_id, r.match_id) for r in substring_dedup.shared_passages(docs).collect()}
+    assert len(found & pairs) >= 0.9 * len(pairs)
+
+
 def test_compact_windows_cover_every_stretch():
     rng = random.Random(3)
     for _ in range(40):
@@ -141,11 +158,15 @@ def test_compact_windows_cover_every_stretch():
         hashes = substring_dedup._hashes(substring_dedup.shingle_hashes(text, 5))
         keys, first, _, last = substring_dedup.compact_windows(text, width, lambda k: np.ones(len(k), bool))
         spans = list(zip(keys.tolist(), first.tolist(), last.tolist()))
-        for row in range(len(hashes)):
+        runs = substring_dedup._joint(*substring_dedup._minima(hashes, width))
+        names = {}
+        for pair, key, one in zip(runs[0].tolist(), runs[2].tolist(), zip(*runs[3:])):
+            row, _, value = substring_dedup._minima(hashes, width)
+            names[pair, int(value[one[0]]), int(value[one[1]])] = key
+        for pair, (one, two) in enumerate(substring_dedup.PAIRS):
             for i in range(hashes.shape[1] - width + 1):
-                least = hashes[row, i:i + width].min()
-                key = int(substring_dedup._keys(np.array([row]), np.array([least]))[0])
-                assert any(k == key and a <= i for k, a, _ in spans)
+                least = [int(hashes[row, i:i + width].min()) for row in (one, two)]
+                assert any(k == names[pair, *least] and a <= i and i + width - 1 <= b for k, a, b in spans)
 
 
 def test_leaks(spark, docs):
@@ -158,6 +179,53 @@ def test_leaks(spark, docs):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(100, 1), (103, 4)}
 
 
+def plain_leaks(text: str, items: list, least: float = 0.5, overlap: float = 0.6) -> dict:
+    """Every item that a passage of ``text`` holds, by scoring all items against all passages."""
+    words_of = lambda t: re.findall(r"\w+", (t or "").lower())
+    pairs = lambda w: list(zip(w, w[1:])) or [(x, None) for x in w]
+    parts = {i: (words_of(q), words_of(a)) for i, q, a in items if words_of(q) or words_of(a)}
+    terms = {i: Counter(pairs(q + a)) for i, (q, a) in parts.items()}
+    mean = sum(t.total() for t in terms.values()) / len(terms)
+    having = Counter(p for t in terms.values() for p in t)
+    weight = lambda i, p: (math.log(1 + (len(terms) - having[p] + 0.5) / (having[p] + 0.5)) * terms[i][p] * 2.2
+                           / (terms[i][p] + 1.2 * (0.25 + 0.75 * terms[i].total() / mean)))
+    longest, words, best = max(len(q) + len(a) for q, a in parts.values()), words_of(text), {}
+    for start in range(0, max(1, len(words) - longest), longest) if words else ():
+        passage = words[start:start + 2 * longest]
+        held = set(zip(passage, passage[1:])) | ({(words[0], None)} if len(words) == 1 else set())
+        for i, own in terms.items():
+            score = sum(weight(i, p) for p in own if p in held) / sum(weight(i, p) for p in own)
+            shares = []
+            for part in filter(None, parts[i]):
+                n = min(3, len(part))
+                known = {tuple(passage[k:k + n]) for k in range(len(passage) - n + 1)}
+                runs = {tuple(part[k:k + n]) for k in range(len(part) - n + 1)}
+                shares.append(len(runs & known) / len(runs))
+            if score >= least and min(shares) >= overlap:
+                best[i] = max(score, best.get(i, 0))
+    return best
+
+
+@pytest.mark.parametrize("block", [20_000, 7])
+def test_leaks_equal_scoring_everything(spark, monkeypatch, block):
+    """Made-up items that share words, whole and changed in the texts; small indexes give the same scores."""
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", block)
+    rng, pool = random.Random(9), words(80, 10)
+    items = [(i, " ".join(rng.choices(pool, k=rng.randrange(1, 25))), " ".join(rng.choices(pool, k=rng.randrange(4))))
+             for i in range(40)] + [(90, None, None), (91, "", "!")]
+    texts = ["", "one", pool[0]]
+    for i in range(60):
+        own = (items[i % 40][1] + " " + items[i % 40][2]).split()
+        for _ in range(rng.randrange(4)):
+            own[rng.randrange(len(own))] = rng.choice(pool)
+        texts.append(" ".join(rng.choices(pool, k=rng.randrange(90)) + own + rng.choices(pool, k=rng.randrange(90))))
+    docs = spark.createDataFrame([(i, t, "x", 5) for i, t in enumerate(texts)], "doc_id long, text string, question string, item_id int")
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.leaked_items(
+        docs, spark.createDataFrame(items, "item_id long, question string, answer string")).collect()}
+    want = {(i, item): score for i, t in enumerate(texts) for item, score in plain_leaks(t, items).items()}
+    assert len(want) > 20 and got == pytest.approx(want)
+
+
 def test_index_search_equals_scoring_every_item():
     rng, pool = random.Random(4), words(60, 8)
     items = [(i, " ".join(rng.choices(pool, k=rng.randrange(3, 20))), "") for i in range(400)]

@@ -16,13 +16,17 @@ from collections import Counter, defaultdict
 from functools import reduce
 from itertools import repeat
 from math import log
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from txnspark.llm.words import documents, map_texts
+from txnspark.session import ship_package, work_root
 from txnspark.sources.tables import read_table
 
 #: Share of an item's own score that a passage has to reach, and of its word sequences.
@@ -42,24 +46,43 @@ def sequences(words: list[str], size: int = 3) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
+def neighbours(words: list[str]) -> list[str]:
+    """Each pair of neighbouring words.  The end counts as one, so a single word has a pair."""
+    return [f"{a} {b}" for a, b in zip(words, words[1:])] or [f"{w} " for w in words]
+
+
+class Statistics(NamedTuple):
+    """What term weights depend on: the number of items, their mean length, and how many have a pair of words."""
+
+    items: int
+    mean: float
+    found: dict[str, int]
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str, str]]) -> Statistics:
+        texts = [neighbours(words_of(question) + words_of(answer)) for _, question, answer in items]
+        texts = [t for t in texts if t]
+        return cls(len(texts), sum(map(len, texts)) / max(1, len(texts)), Counter(p for t in texts for p in set(t)))
+
+
 class ItemIndex:
     """Inverted index of items with the largest score share of each block of postings."""
 
-    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75):
-        """``items`` are (id, question, answer)."""
+    def __init__(self, items: list[tuple[int, str, str]], known: Statistics | None = None,
+                 k1: float = 1.2, b: float = 0.75):
+        """``items`` are (id, question, answer); ``known`` holds the statistics of a larger set they belong to."""
+        known = known or Statistics.of(items)
         parts = [(i, words_of(question), words_of(answer)) for i, question, answer in items]
         parts = [(i, q, a) for i, q, a in parts if q or a]
         self.items = [(i, sequences(q), sequences(a)) for i, q, a in parts]
         self.longest = max((len(q) + len(a) for _, q, a in parts), default=1)
         self.words = {w: n for n, w in enumerate(dict.fromkeys(w for _, q, a in parts for w in q + a))}
-        texts = [Counter(self._pairs(q + a).tolist()) for _, q, a in parts]
-        sizes = [sum(t.values()) for t in texts]
-        mean = sum(sizes) / max(1, len(texts))
-        found = Counter(t for text in texts for t in text)
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for n, (text, size) in enumerate(zip(texts, sizes)):
-            part = {t: log(1 + (len(texts) - found[t] + 0.5) / (found[t] + 0.5))
-                    * c * (k1 + 1) / (c + k1 * (1 - b + b * size / mean)) for t, c in text.items()}
+        for n, (_, q, a) in enumerate(parts):
+            codes = self._pairs(q + a).tolist()
+            found = {t: known.found[pair] for t, pair in zip(codes, neighbours(q + a))}
+            part = {t: log(1 + (known.items - found[t] + 0.5) / (found[t] + 0.5))
+                    * c * (k1 + 1) / (c + k1 * (1 - b + b * len(codes) / known.mean)) for t, c in Counter(codes).items()}
             total = sum(part.values())
             for t, score in part.items():
                 postings[t].append((n, score / total))
@@ -144,21 +167,36 @@ class ItemIndex:
         return [(item, *found) for item, found in best.items()]
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _item_pairs(questions: pd.Series, answers: pd.Series) -> pd.Series:
+    return pd.Series([neighbours(words_of(q) + words_of(a)) for q, a in zip(questions, answers)])
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, least: float = SCORE, overlap: float = OVERLAP) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` of every leak.
 
     ``items`` has ``item_id, question, answer``.  An overlap is null where the item has no such
     part; items without words are never found, and null texts hold none.  Items are
-    indexed in blocks of bounded size, each held against all documents.  Repeated
+    indexed in blocks of bounded size, each held against all documents; term weights
+    come from all items, so scores don't depend on the blocks.  Repeated
     documents give repeated rows; of items that repeat an id the best match counts.
     """
     spark = docs.sparkSession
-    blocks = max(1, -(-items.count() // INDEX_ITEMS))
-    items = items.select(F.col("item_id").cast("long"), "question", "answer")
+    ship_package(spark)
+    work_root(spark)
+    items = items.select(F.col("item_id").cast("long"), "question", "answer", _item_pairs("question", "answer").alias("pairs"))
+    items = items.where(F.size("pairs") > 0).checkpoint()
+    number, mean = items.agg(F.count(F.lit(1)), F.mean(F.size("pairs"))).first()
+    blocks = max(1, -(-number // INDEX_ITEMS))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)))
+    terms = items.select("block", F.explode(F.array_distinct("pairs")).alias("pair"))
+    found = terms.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
 
     def held_against(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        own = items.where(F.col("block") == block).select("item_id", "question", "answer").collect()
+        counts = found.join(terms.where(F.col("block") == block), "pair", "left_semi").collect()
+        index = ItemIndex([tuple(r) for r in own], Statistics(number, mean or 0.0, dict(map(tuple, counts))))
+        shared = spark.sparkContext.broadcast(index)
 
         def rows(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
             found = [(i, *leak) for i, t in zip(ids.to_pylist(), texts)
