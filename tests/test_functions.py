@@ -100,26 +100,32 @@ def test_rule_sets(spark, desc, detailed, standard, basic):
         assert one_col(spark, [desc], lambda c: categorize(c, rules)) == [want]
 
 
+# Each question tests one rule for phrases; all are made up and asked on 2 March 2012.
 QUESTIONS = [
-    ("List hotel expenses over $50 last month", Decimal("50.00"), None,
-     dt.date(2001, 6, 1), dt.date(2001, 6, 30), None, "Debit"),
-    ("Every hotel and its expenses", None, None, None, None, None, "Debit"),
-    ("Anything that cost over $100?", Decimal("100.00"), None, None, None, None, None),
-    ("Cash machine visits last month", None, None, dt.date(2001, 6, 1), dt.date(2001, 6, 30), None, None),
-    ("Total fuel spending this year", None, None, dt.date(2001, 1, 1), dt.date(2001, 7, 15), None, "Debit"),
-    ("Salary income so far this month", None, None, dt.date(2001, 7, 1), dt.date(2001, 7, 15), None, "Credit"),
-    ("under $50 but over $10", Decimal("10.00"), None, None, None, None, None),
-    ("credit card purchases last year", None, None, None, None, 2000, "Credit"),
-    ("less than $1,200.50", None, Decimal("1200.50"), None, None, None, None),
-    ("below 5.5", None, Decimal("5.00"), None, None, None, None),
-    ("MORE   THAN\t$7", Decimal("7.00"), None, None, None, None, None),
+    # Amounts: six phrases, tried in this order whatever their place in the text.
+    ("above 19.99", Decimal("19.99"), None, None, None, None, None),
+    ("rather more than 3,400 altogether", Decimal("3400.00"), None, None, None, None, None),
+    ("under $8.25, please", None, Decimal("8.25"), None, None, None, None),
+    ("less than 12 or above 90", Decimal("90.00"), None, None, None, None, None),
+    ("below 61.5", None, Decimal("61.00"), None, None, None, None),
+    ("OVER\t \t$77", Decimal("77.00"), None, None, None, None, None),
+    ("over budget", None, None, None, None, None, None),
+    # Periods: a range up to the day of asking, a whole month back, or a year.
+    ("this month", None, None, dt.date(2012, 3, 1), dt.date(2012, 3, 2), None, None),
+    ("tolls of LAST MONTH", None, None, dt.date(2012, 2, 1), dt.date(2012, 2, 29), None, None),
+    ("tolls this year or last year", None, None, dt.date(2012, 1, 1), dt.date(2012, 3, 2), None, None),
+    ("ferries, last year", None, None, None, None, 2011, None),
+    # Types: words for money in win over words for money out.
+    ("debit or credit", None, None, None, None, None, "Credit"),
+    ("a purchase", None, None, None, None, None, "Debit"),
+    ("SALARY under 900 this month", None, Decimal("900.00"), dt.date(2012, 3, 1), dt.date(2012, 3, 2), None, "Credit"),
     ("", None, None, None, None, None, None),
     (None, None, None, None, None, None, None),
 ]
 
 
 def test_question_phrases(spark):
-    df = spark.createDataFrame([(t, dt.date(2001, 7, 15)) for t, *_ in QUESTIONS], "text string, as_of date")
+    df = spark.createDataFrame([(t, dt.date(2012, 3, 2)) for t, *_ in QUESTIONS], "text string, as_of date")
     lo, hi = Q.amount_bounds("text")
     start, end, year = Q.period_bounds("text", "as_of")
     got = df.select(lo, hi, start, end, year, Q.transaction_type("text")).collect()

@@ -150,3 +150,35 @@ def test_index_catches_up_after_a_stop_between_its_steps(spark, tmp_path):
     U.upsert_ledger(lines, ledger, second)
     U.upsert_index(ledger, vectors, index, second)
     assert [r.line_id for r in U.read_upserted_index(spark, index).collect()] == [9]
+
+
+def parquet_files(path) -> int:
+    return sum(f.endswith(".parquet") for _, _, names in os.walk(path) for f in names)
+
+
+def test_compaction_keeps_the_rows(spark, tmp_path, monkeypatch):
+    """Compacted between upserts, stopped halfway, and repeated: the table is as without it, in fewer files."""
+    import pytest
+
+    from txnspark.plans.compaction import compact_table
+    from txnspark.sources import versions
+
+    lines = tables.txn_lines(spark, sqlcheck.data_dir("odd"))
+    plain, path = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    first, second, last = U._default_cutoffs(lines)
+    for cutoff in (first, second):
+        U.upsert_ledger(lines, plain, cutoff)
+        U.upsert_ledger(lines, path, cutoff)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compact_table(spark, path)
+    assert versions.current(spark, path) == path and same_rows(INC.read_ledger(spark, path), INC.read_ledger(spark, plain), ())
+    assert same_rows(compact_table(spark, path), INC.read_ledger(spark, plain), ())
+    assert parquet_files(versions.current(spark, path)) < parquet_files(plain)
+    U.upsert_ledger(lines, plain, last)
+    U.upsert_ledger(lines, path, last)
+    assert same_rows(INC.read_ledger(spark, path), INC.read_ledger(spark, plain), ())
+    assert same_rows(compact_table(spark, path), INC.read_ledger(spark, plain), ())
+    assert same_rows(compact_table(spark, path), LG.ledger_frame(spark, sqlcheck.data_dir("odd")))
+    assert compact_table(spark, str(tmp_path / "none")).count() == 0

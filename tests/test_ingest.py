@@ -37,33 +37,38 @@ def xlsx_bytes(rows):
     return buf.getvalue()
 
 
-# Made-up statement files; names, merchants and amounts are invented.
+# Made-up statement files, each for one trait of real uploads; names and amounts are invented.
 FILES = {
-    1: ("uploads/acct-1/a.csv", "Date,Description,Amount\r\n2024-01-15,HARBOUR CAFE #77,-5.67\r\n"
-        "2024-01-15,\"SALARY, \"\"ACME\"\"\nPART 2\",\"$2,500.00\"\r\n2024-01-16,CORNER MARKET,(87.45)\r\n\r\n"),
-    2: ("uploads/acct-1/b.CSV", "Amount,Posted Date,Memo\n-7.75,06/17/2023,cafe\nabc,06/18/2023,bad amount\n"),
-    3: ("uploads/acct-1/c.txt", "﻿Date\tDetails\tDebit\tCredit\n15/01/2024\tHARBOUR CAFE #77\t5.67\t\n"
-        "16/01/2024\tREFUND\t\t1,200.00\n"),
-    4: ("uploads/acct-1/d.csv", "Date,Payee,Withdrawal,Deposit\n2024-01-01,SHOP,10.00,\n"),
-    5: ("uploads/acct-1/e.csv", "Reference,Total\nX,1.00\n"),
+    # Quoted fields with a comma, quotes and a line break; dollar signs, parentheses; a blank last line.
+    1: ("uploads/acct-1/a.csv", "Date,Description,Amount\r\n2019-11-30,FERRY TOLL 9,-31.40\r\n"
+        "2019-12-02,\"RENT, \"\"FLAT 4\"\"\nDECEMBER\",\"$1,080.25\"\r\n2019-12-24,TOY WORKSHOP,(19.99)\r\n\r\n"),
+    # Other column order, month-first dates, and an amount that is no number.
+    2: ("uploads/acct-1/b.CSV", "Amount,Posted Date,Memo\n-62.08,08/27/2020,kayak hire\nfree,08/28/2020,no number\n"),
+    # Tabs, a byte order mark, day-first dates and separate columns for money out and in.
+    3: ("uploads/acct-1/c.txt", "\ufeffDate\tDetails\tDebit\tCredit\n30/11/2019\tFERRY TOLL 9\t31.40\t\n"
+        "19/12/2019\tTAX REBATE\t\t3,075.50\n"),
+    4: ("uploads/acct-1/d.csv", "Date,Payee,Withdrawal,Deposit\n2020-05-09,GLAZIER,144.00,\n"),
+    5: ("uploads/acct-1/e.csv", "Reference,Total\nQ-17,6.30\n"),
     6: ("uploads/acct-1/f.csv", "Date,Description,Amount\n"),
     7: ("uploads/acct-1/g.csv", ""),
     8: ("uploads/acct-1/h.pdf", "%PDF-1.4 not a statement"),
-    9: ("uploads/acct-1/latin.csv", "Date,Description,Amount\n2024-01-15,CAF\xc9 NO\xcbL,-3.50\n"),
-    10: ("uploads/acct-1/bad.txt", "Date\tDescription\tAmount\n2024-01-15\tCAF\xc9\t-1.00\n"),
+    # Latin-1 bytes: read in a CSV file, an error in a text file.
+    9: ("uploads/acct-1/latin.csv", "Date,Description,Amount\n2020-02-29,B\xc4CKEREI S\xdcD,-4.15\n"),
+    10: ("uploads/acct-1/bad.txt", "Date\tDescription\tAmount\n2020-02-29\tB\xc4CKEREI\t-4.15\n"),
     11: ("uploads/acct-1/book.xlsx", None),
     12: ("uploads/acct-1/broken.xlsx", "PK not really a zip"),
-    13: ("uploads/acct-2/dup.csv", "Date,Description,Amount\n2024-01-15,HARBOUR CAFE #77,-5.67\n"),
-    14: ("uploads/acct-1/blank.csv", "Date,Description,Amount\n2024-01-20,   ,-1.00\n2024-01-21,,-2.00\n"),
-    15: ("uploads/acct-1/z.csv", "Date,Description,Amount\n2024-01-15,HARBOUR CAFE #77,-5.67\n"),
+    # The first record of file 1 again: for another account, and in a later file of the same one.
+    13: ("uploads/acct-2/dup.csv", "Date,Description,Amount\n2019-11-30,FERRY TOLL 9,-31.40\n"),
+    14: ("uploads/acct-1/blank.csv", "Date,Description,Amount\n2020-06-01,   ,-7.00\n2020-06-02,,-8.00\n"),
+    15: ("uploads/acct-1/z.csv", "Date,Description,Amount\n2019-11-30,FERRY TOLL 9,-31.40\n"),
 }
 
 
 def content(fid):
     path, text = FILES[fid]
     if fid == 11:
-        return xlsx_bytes([["Date", "Description", "Amount"], ["2024-03-01", "BOOKSHOP", -12.5],
-                           [None, None, None], ["2024-03-02", "TAXI", -8]])
+        return xlsx_bytes([["Date", "Description", "Amount"], ["2021-07-14", "PIANO TUNER", -95.5],
+                           [None, None, None], ["2021-07-15", "SHEET MUSIC", -23]])
     if fid in (9, 10):
         return text.encode("latin-1")
     return text.encode("utf-8")
@@ -96,13 +101,13 @@ def test_admission(spark):
 
 def test_records_bind_to_each_header(spark, parsed):
     recs = {(r.file_id, r.record_no): r for r in ST.records(parsed).collect()}
-    assert recs[(1, 2)].cells == ["2024-01-15", 'SALARY, "ACME"\nPART 2', "$2,500.00"]
+    assert recs[(1, 2)].cells == ["2019-12-02", 'RENT, "FLAT 4"\nDECEMBER', "$1,080.25"]
     assert (1, 4) not in recs                  # the blank line is skipped
     assert recs[(2, 1)].header == ["Amount", "Posted Date", "Memo"]
     assert recs[(3, 1)].header == ["Date", "Details", "Debit", "Credit"]   # BOM dropped, tab separated
-    assert recs[(3, 1)].cells == ["15/01/2024", "HARBOUR CAFE #77", "5.67", None]
-    assert recs[(9, 1)].cells[1] == "CAFÉ NOËL"   # Latin-1 fallback for CSV
-    assert recs[(11, 2)].cells == ["2024-03-02", "TAXI", "-8"]
+    assert recs[(3, 1)].cells == ["30/11/2019", "FERRY TOLL 9", "31.40", None]
+    assert recs[(9, 1)].cells[1] == "BÄCKEREI SÜD"   # Latin-1 fallback for CSV
+    assert recs[(11, 2)].cells == ["2021-07-15", "SHEET MUSIC", "-23"]
     assert not any(fid in (6, 7, 10, 12) for fid, _ in recs)
     errors = {r.file_id: r.error for r in parsed.where("record_no = 0").collect()}
     assert errors[7] and errors[10] and errors[12] and errors[6] is None
@@ -122,8 +127,8 @@ def test_strict_rows_and_status(spark, parsed):
     files = files_df(spark)
     rows = I.strict_rows(parsed, files)
     got = {(r.file_id, r.record_no): (r.date, r.description, r.amount) for r in rows.collect()}
-    assert got[(1, 3)] == (dt.datetime(2024, 1, 16), "CORNER MARKET", D("87.45"))
-    assert got[(3, 1)][2] == D("-5.67") and got[(3, 2)][2] == D("1200.00")   # credit minus debit
+    assert got[(1, 3)] == (dt.datetime(2019, 12, 24), "TOY WORKSHOP", D("19.99"))
+    assert got[(3, 1)][2] == D("-31.40") and got[(3, 2)][2] == D("3075.50")   # credit minus debit
     assert (2, 2) not in got                                                  # unparsable amount
     assert (14, 1) not in got and got[(14, 2)][1] is None                     # blank dropped, empty kept
     status = {r.file_id: r for r in I.status_table(parsed, files, rows).collect()}
@@ -134,7 +139,7 @@ def test_strict_rows_and_status(spark, parsed):
     assert status[7].status == "error" and status[10].status == "error" and status[12].status == "error"
     assert status[8].status == "unsupported" and status[8].n_rows is None
     kept = I.dedupe_files(rows)
-    dup = kept.where("description = 'HARBOUR CAFE #77' AND account_id = 1").collect()
+    dup = kept.where("description = 'FERRY TOLL 9' AND account_id = 1").collect()
     assert len(dup) == 1 and dup[0].path == "uploads/acct-1/a.csv"            # smallest path wins
     assert kept.where("account_id = 2").count() == 1                         # other account kept
 
@@ -143,11 +148,11 @@ def test_lenient_rows(spark, parsed):
     overrides = spark.createDataFrame([(4, "amount", " withdrawal ", NOW)],
                                       "file_id long, role string, column_name string, set_at timestamp_ntz")
     rows = {(r.file_id, r.record_no): r for r in I.lenient_rows(parsed, overrides).collect()}
-    assert rows[(2, 1)].date == dt.datetime(2023, 6, 17) and rows[(2, 1)].transaction_type == "Expense"
+    assert rows[(2, 1)].date == dt.datetime(2020, 8, 27) and rows[(2, 1)].transaction_type == "Expense"
     assert (2, 2) not in rows                                          # dated file drops bad amounts
-    assert rows[(5, 1)].date is None and rows[(5, 1)].amount == D("1.00")   # no date role: kept
-    assert rows[(4, 1)].amount == D("10.00")                            # override picked Withdrawal
-    assert rows[(1, 1)].cells == {"Date": "2024-01-15", "Description": "HARBOUR CAFE #77", "Amount": "-5.67"}
+    assert rows[(5, 1)].date is None and rows[(5, 1)].amount == D("6.30")   # no date role: kept
+    assert rows[(4, 1)].amount == D("144.00")                           # override picked Withdrawal
+    assert rows[(1, 1)].cells == {"Date": "2019-11-30", "Description": "FERRY TOLL 9", "Amount": "-31.40"}
 
 
 def test_malformed_files_fail_alone(spark):

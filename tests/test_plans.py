@@ -52,7 +52,8 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     from txnspark.__main__ import jobs, main
 
     names = jobs()
-    assert "category_analysis" in names and "ledger_frame" not in names and len(names) == 91
+    assert {"category_analysis", "encode_and_search", "ingest_workbooks"} <= names.keys()
+    assert not {"ledger_frame", "posting_dates", "encoder_of"} & names.keys()
     assert main(["run", "monthly_summary", sqlcheck.data_dir("sf0.001"), "--out", str(tmp_path / "m")]) == 0
     assert spark.read.parquet(str(tmp_path / "m")).count() > 0
 

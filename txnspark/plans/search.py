@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnspark.functions import questions as Q
-from txnspark.functions.encoders import encode_with, hashing_embedding, hashing_encoder_name
+from txnspark.functions.encoders import TOKEN_ENCODER, encode_with, token_encoder
 from txnspark.functions.money import MONEY, TOTAL, exact_mean, plain_dollars
 from txnspark.operators import vector_search as V
 from txnspark.plans.ledger import ledger_frame
@@ -94,11 +94,12 @@ DOCUMENT_TEXT_SQL = with_ledger("SELECT tx_id, document FROM docs", DOCS_CTE)
 
 
 def index_frame(ledger: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Ledger rows that have a stored vector, with document and metadata
-    (one projection of the ledger, one equi-join with the vectors)."""
+    """Ledger rows that have a stored vector, with document and metadata.
+
+    Documents are built after the join, as most rows may have no vector."""
     v = vectors.where(F.col("embedding").isNotNull()).select("line_id", "embedding", "encoder")
-    rows = ledger.select(*record_columns(), document(ledger).alias("document"))
-    return rows.join(v, "line_id").select(*INDEX_COLUMNS)
+    rows = ledger.join(v, "line_id")
+    return rows.select(*record_columns(), "embedding", "encoder", document(rows).alias("document")).select(*INDEX_COLUMNS)
 
 
 def write_index(index: DataFrame, ledger: DataFrame, path: str) -> bool:
@@ -311,15 +312,18 @@ FROM qf q LEFT JOIN idx i ON {_pass_sql('magnitude')}
 GROUP BY q.question_id""", INDEX_CTE, _QA_CTE.replace("qa AS", "qa AS", 1))
 
 
-def nearest_hits(index: DataFrame, questions: DataFrame, amount_mode: str = "magnitude") -> DataFrame:
+def nearest_hits(index: DataFrame, questions: DataFrame, amount_mode: str = "magnitude",
+                 digits: int | None = None) -> DataFrame:
     """``(question_id, rank, tx_id, distance)`` plus the index metadata.
 
+    With ``digits``, distances are rounded before they are ranked.
+
     In ``signed`` mode candidates pass on the signed amount, the k nearest
     are taken, then rows whose magnitude is outside the amount bounds are
     removed and ranks renumbered."""
     filters = question_filters_of(questions, True)
     idx = _with_tx_num(index)
-    near = V.nearest(idx, filters, amount_mode)
+    near = V.nearest(idx, filters, amount_mode, digits)
     hits = near.join(idx.drop("embedding", "document"), near["tx_num"] == idx["row_seq"]) \
         .drop("tx_num", "row_seq")
     if amount_mode == "signed":
@@ -510,23 +514,25 @@ def knn_join_approx(spark: SparkSession, tables_dir: str, nprobe: int | None = N
     return near.join(ids, "tx_num").select("question_id", "rank", "tx_id", "distance")
 
 
-def embed_text(spark: SparkSession, tables_dir: str, dim: int = 32, make_encoder=None,
-               encoder_name: str | None = None) -> DataFrame:
+def encoder_of(spark: SparkSession, tables_dir: str):
+    """The text encoder that the ``encoder_tokens`` table describes."""
+    return token_encoder(tables.read_table(spark, tables_dir, "encoder_tokens"))
+
+
+def embed_text(spark: SparkSession, tables_dir: str, make_encoder=None, encoder_name: str = "custom") -> DataFrame:
     """Encode every ledger document and every question text with one encoder.
 
     Returns ``(kind, item_id, encoder, embedding)`` with kind ``document``
     (item_id is the tx_id) or ``question`` (the question id).  By default
-    the built-in hashing encoder runs in the JVM; ``make_encoder`` plugs in
-    a real sentence encoder, built once per task on the executors and fed in
+    texts are encoded with the ``encoder_tokens`` table; ``make_encoder`` plugs in
+    another sentence encoder, built once per task on the executors and fed in
     Arrow batches (see :func:`txnspark.functions.encoders.encode_with`).
     """
-    name = encoder_name or (hashing_encoder_name(dim) if make_encoder is None else "custom")
     t = ledger_frame(spark, tables_dir)
     docs = t.select(F.lit("document").alias("kind"), F.col("tx_id").alias("item_id"),
                     document(t).alias("text"))
     qs = tables.questions(spark, tables_dir).select(
         F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("item_id"), "text")
-    both = docs.unionByName(qs)
-    vectors = (hashing_embedding("text", dim) if make_encoder is None
-               else encode_with("text", make_encoder=make_encoder))
-    return both.select("kind", "item_id", F.lit(name).alias("encoder"), vectors.alias("embedding"))
+    vectors = encode_with("text", make_encoder=make_encoder) if make_encoder else encoder_of(spark, tables_dir)("text")
+    return docs.unionByName(qs).select(
+        "kind", "item_id", F.lit(encoder_name if make_encoder else TOKEN_ENCODER).alias("encoder"), vectors.alias("embedding"))

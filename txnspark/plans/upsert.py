@@ -19,7 +19,7 @@ from txnspark.operators.ledger import LEDGER_DDL
 from txnspark.plans.search import DOCS_CTE, INDEX_COLUMNS, INDEX_CTE, INDEX_DDL, document, record_columns
 from txnspark.plans.sql import with_ledger
 from txnspark.session import fresh_folder, path_exists
-from txnspark.sources import tables
+from txnspark.sources import tables, versions
 from txnspark.sources.sinks import append_table, read_written
 
 
@@ -41,6 +41,7 @@ def _window(col: str, prev, cutoff):
 def upsert_ledger(lines: DataFrame, table_path: str, cutoff) -> None:
     """Apply lines with ``ingested_at <= cutoff`` not applied yet."""
     spark = lines.sparkSession
+    table_path = versions.current(spark, table_path)
     prev = _last_cutoff(spark, table_path)
     delta = lines.where(_window("ingested_at", prev, cutoff))
     tag = f"upsert-{_tag(cutoff)}"
@@ -92,6 +93,7 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff)
     """Refresh the index partitions that ledger changes or vectors touched
     since the cutoff that the index was last brought to."""
     spark = vectors.sparkSession
+    ledger_path = versions.current(spark, ledger_path)
     prev = _last_cutoff(spark, index_path)
     usable = vectors.where(F.col("embedding").isNotNull() & (F.col("embedded_at") <= F.lit(cutoff).cast("timestamp_ntz")))
     fresh = usable.where(_window("embedded_at", prev, cutoff)).select("line_id")
