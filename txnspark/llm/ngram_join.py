@@ -20,7 +20,7 @@ from math import exp
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnspark.llm.components import connected_components
@@ -207,22 +207,34 @@ def _open_blocks(docs: DataFrame, signed: DataFrame, placed: DataFrame, visits:
 
 
 def _visits(parts: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """``set_id, block``: earlier blocks that may hold sets similar to a set that has no link to them yet.
+    """``set_id, block``: other blocks that may hold sets similar to a set that has no link to them yet.
 
-    ``placed`` has the block and the component of each set.  A set visits a block only if sets of other
-    components hold as many of its parts there as it shares with any similar set.  So a group of
-    near copies that already is one component causes no visits, however large it is.
+    ``placed`` has the block, component (``root``) and component size of each set.  Only the set of the smaller
+    component goes, and of equally large ones that from the later block.  So near copies that already are one
+    large component stay where they are, however many they are.
+
+    Of a set's n parts that other components have too, every similar set has ``agree``, so at least one of any
+    n - ``agree`` + 1.  Only the parts in the fewest blocks are followed, hardly ever those of a passage
+    that many texts share.
     """
     held = parts.select("key", "set_id").join(placed, "set_id")
-    where = (held.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .groupBy("key").agg(F.collect_list(F.struct("block", "low", "high")).alias("blocks"),
+    where = (held.groupBy("key", "block")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("members").alias("most"))
+             .groupBy("key").agg(F.collect_list(F.struct("block", "low", "high", "most")).alias("blocks"),
                                  F.min("low").alias("low"), F.max("high").alias("high"))
-             .where((F.col("low") < F.col("high")) & (F.size("blocks") > 1)).select("key", "blocks"))
-    strange = F.filter("blocks", lambda b: (b.block < F.col("block")) & ((b.low != F.col("root")) | (b.high != F.col("root"))))
-    return (held.join(where, "key").select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block"))
-            .groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("shared"))
-            .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
-            .where("shared >= agree").select("set_id", "block"))
+             .where((F.col("low") < F.col("high")) & (F.size("blocks") > 1))
+             .select("key", "blocks", F.size("blocks").alias("spread")).checkpoint())
+    own = Window.partitionBy("set_id")
+    followed = (held.join(where.select("key", "spread"), "key")
+                .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
+                .withColumn("place", F.row_number().over(own.orderBy("spread", "key")))
+                .withColumn("n", F.count(F.lit(1)).over(own))
+                .where(F.col("place") <= F.col("n") - F.col("agree") + 1))
+    strange = F.filter("blocks", lambda b: (b.block != F.col("block")) & (
+        (b.most > F.col("members")) | ((b.most == F.col("members")) & (b.block < F.col("block")))) & (
+        (b.low != F.col("root")) | (b.high != F.col("root"))))
+    return (followed.join(where.select("key", "blocks"), "key")
+            .select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block")).distinct())
 
 
 def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
@@ -237,17 +249,19 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     number = F.pmod(F.xxhash64("set_id"), F.col("n"))
     placed = homes.join(blocks, "home").select("set_id", F.xxhash64("home", number).alias("block"),
                                                F.xxhash64("home", F.lit(0).cast("long")).alias("first")).checkpoint()
-    near = _open_blocks(docs, signed, placed.select("set_id", "block"),
-                        placed.where("block != first").select("set_id", F.col("first").alias("block")),
-                        size, percent, inside=True)
-    roots = connected_components(near)
-    known = (placed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("set_id", "block", F.coalesce("root", "set_id").alias("root")).checkpoint())
+    links = _open_blocks(docs, signed, placed.select("set_id", "block"),
+                         placed.where("block != first").select("set_id", F.col("first").alias("block")),
+                         size, percent, inside=True)
+    roots = connected_components(links)
+    members = roots.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    known = (placed.join(roots.join(members, "root").withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("set_id", "block", F.coalesce("root", "set_id").alias("root"),
+                     F.coalesce("members", F.lit(1)).alias("members")).checkpoint())
+    links = known.where("set_id != root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     visits = _visits(parts, known, signed).checkpoint()
-    linked = known.where("set_id != root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     if visits.isEmpty():
-        return linked
-    return linked.union(_open_blocks(docs, signed, known.select("set_id", "block"), visits, size, percent, inside=False))
+        return links
+    return links.union(_open_blocks(docs, signed, known.select("set_id", "block"), visits, size, percent, inside=False))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
