@@ -52,9 +52,9 @@ def test_visits_grow_with_the_group(spark, monkeypatch):
     held = []
     opened = ngram_join._open_blocks
 
-    def count(docs, signed, placed, visits, *more, **named):
+    def count(shingles, placed, visits, *more, **named):
         held[-1] += visits.count()
-        return opened(docs, signed, placed, visits, *more, **named)
+        return opened(shingles, placed, visits, *more, **named)
 
     monkeypatch.setattr(ngram_join, "_open_blocks", count)
     for n in (200, 400):
@@ -64,3 +64,31 @@ def test_visits_grow_with_the_group(spark, monkeypatch):
         edges = ngram_join.similar_sets(docs, signed, 5, 80)
         assert components.connected_components(edges).select("root").distinct().count() == 1
     assert 0 < held[1] <= 2.5 * held[0] and held[1] <= 400
+
+
+def test_texts_that_quote_one_passage_rarely_meet(spark, monkeypatch):
+    """Two thirds of each made-up text are the same passage, which isn't enough to be similar."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    rng, found = random.Random(3), []
+    passage = rng.choices(WORDS, k=80)
+    texts = [" ".join(passage + rng.choices(WORDS, k=40)) for _ in range(300)] + near_copies(20, 2, 9)
+    visits = ngram_join._visits
+    monkeypatch.setattr(ngram_join, "_visits", lambda *a: found.append(visits(*a).cache()) or found[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.jaccard_groups(docs, 5, 80).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts, 5, 80)
+    assert found and found[0].count() <= len(texts) // 10
+
+
+def test_similar_sets_have_a_rare_shingle_in_common(spark):
+    texts = [t for n in range(12) for t in near_copies(12, n, n % 3)]
+    docs = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "doc_id long, text string, shingles string")
+    signed = ngram_join.sign(docs, 3, 70).cache()
+    name = {r.doc_id: r.set_id for r in signed.collect()}
+    keys = {}
+    for r in ngram_join.rarest(ngram_join._shingles(docs, signed, signed, 3), 70).collect():
+        keys.setdefault(r.set_id, set()).add(r.key)
+    sets = [shingles(t, 3) for t in texts]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if name[i] != name[j] and 100 * len(a & b) >= 70 * len(a | b)]
+    assert pairs and all(keys[name[i]] & keys[name[j]] for i, j in pairs)

@@ -8,12 +8,13 @@ union of its members' shingles.  A set from elsewhere is first held against this
 which bounds its overlap with every member.  Only if that bound reaches the threshold is the
 block opened.  Links are reported as a spanning forest, never as all pairs, and sets that are
 already connected visit no more of each other's blocks, so a group of near copies costs
-about as much as it has members.
+about as much as it has members.  Texts that only quote the same passage rarely meet: sets visit
+other blocks by their rarest shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from math import exp
 
@@ -30,6 +31,8 @@ from txnspark.session import fresh_folder, ship_package
 
 #: Sets in a block, and sets from elsewhere that one task holds against it.
 BLOCK = 512
+#: Shingles are counted in 2**16 slots.
+COUNTER_BITS = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -168,21 +171,10 @@ def _forest(members: list[np.ndarray], others: list[np.ndarray], percent: int, i
     return links
 
 
-def _open_blocks(docs: DataFrame, signed: DataFrame, placed: DataFrame, visits: DataFrame, size: int, percent: int,
-                 inside: bool) -> DataFrame:
-    """Pairs ``a, b`` of similar sets: of a block's members, if ``inside``, and of a visitor and a member.
-
-    ``placed`` has the block of each set, ``visits`` the other blocks that sets are held against.
-    """
-    counts = visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("n"))
-    turn = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
-    turns = F.explode(F.sequence(F.lit(0), F.coalesce("n", F.lit(1)) - 1))
-    rows = (visits.join(counts, "block").select("set_id", "block", turn.alias("turn"), F.lit(False).alias("member"))
-            .union(placed.join(counts, "block", "left" if inside else "inner")
-                   .select("set_id", "block", turns.alias("turn"), F.lit(True).alias("member"))).checkpoint())
-
+def _shingles(docs: DataFrame, signed: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``set_id, shingles`` of the sets in ``wanted``, once each, and of a few others."""
     # One document stands for each set.  Only these leave their task, as shingles.
-    standing = (signed.select("set_id", "doc_id").join(rows, "set_id", "left_semi")
+    standing = (signed.select("set_id", "doc_id").join(wanted, "set_id", "left_semi")
                 .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     slots = chosen(standing.select("doc_id"))
 
@@ -194,7 +186,22 @@ def _open_blocks(docs: DataFrame, signed: DataFrame, placed: DataFrame, visits:
             ["set_id", "shingles"])
 
     # Rows that repeat an id, or that the bitmap lets pass, bring sets that are known or not asked for.
-    shingles = map_texts(docs, sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return map_texts(docs, sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
+
+
+def _open_blocks(shingles: Callable[[DataFrame], DataFrame], placed: DataFrame, visits: DataFrame, percent: int,
+                 inside: bool) -> DataFrame:
+    """Pairs ``a, b`` of similar sets: of a block's members, if ``inside``, and of a visitor and a member.
+
+    ``placed`` has the block of each set, ``visits`` the other blocks that sets are held against;
+    ``shingles`` gives ``set_id, shingles`` of the sets in a frame.
+    """
+    counts = visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("n"))
+    turn = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
+    turns = F.explode(F.sequence(F.lit(0), F.coalesce("n", F.lit(1)) - 1))
+    rows = (visits.join(counts, "block").select("set_id", "block", turn.alias("turn"), F.lit(False).alias("member"))
+            .union(placed.join(counts, "block", "left" if inside else "inner")
+                   .select("set_id", "block", turns.alias("turn"), F.lit(True).alias("member"))).checkpoint())
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["member", "set_id"], ascending=[False, True])
@@ -203,33 +210,87 @@ def _open_blocks(docs: DataFrame, signed: DataFrame, placed: DataFrame, visits:
         links = _forest(found[:members], found[members:], percent, inside and group.turn.iloc[0] == 0) if members else []
         return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype="int64")
 
-    return rows.join(shingles, "set_id").groupBy("block", "turn").applyInPandas(link, "a long, b long")
+    return rows.join(shingles(rows), "set_id").groupBy("block", "turn").applyInPandas(link, "a long, b long")
 
 
-def _visits(parts: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """``set_id, block``: earlier blocks that may hold sets similar to a set that has no link to them yet.
+def _strangers(parts: DataFrame, known: DataFrame, signed: DataFrame) -> DataFrame:
+    """``set_id`` of the sets that may be similar to a set of another block and another component.
 
-    ``placed`` has the block and the component of each set.  A set visits a block only if sets of other
-    components hold as many of its parts there as it shares with any similar set.  So a group of
-    near copies that already is one component causes no visits, however large it is.
+    Such a set holds as many parts together with other components as it shares with any similar set.
     """
-    held = parts.select("key", "set_id").join(placed, "set_id")
+    held = parts.select("key", "set_id").join(known, "set_id")
+    mixed = (held.groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("root", "block")])
+             .where("min_root < max_root and min_block < max_block").select("key"))
+    return (held.join(mixed, "key").groupBy("set_id").agg(F.count(F.lit(1)).alias("shared"))
+            .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
+            .where("shared >= agree").select("set_id"))
+
+
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, key``: the rarest shingles of each set; any two similar sets have one of them in common.
+
+    Similar sets share at least ``percent`` hundredths of each one's shingles.  So the first shingle that
+    they share, in any order that is the same for all sets, has no more than the others before it.  The
+    order is by frequency, which keeps passages that many texts quote out of the keys of texts with
+    enough words of their own.  Frequencies are counted by slots of hashes, so their table has a fixed size.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_slot(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)),
+                                  minlength=len(counts))
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(counts[slots])], ["slot", "n"])
+
+    # At most one row for each slot.
+    found = (sets.select("shingles").mapInArrow(tally, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    frequency = np.zeros(1 << COUNTER_BITS, np.int64)
+    frequency[found.slot.to_numpy(np.int64)] = found.n.to_numpy(np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, kept = batch.column(0).to_numpy(), []
+            for own in batch.column(1).to_pylist():
+                own = np.frombuffer(own, np.uint64)
+                often = shared.value[_slot(own)]
+                first = np.lexsort((own, often))[:len(own) - -(-percent * len(own) // 100) + 1]
+                # A shingle that was counted once is in no other set.
+                kept.append(own[first[often[first] > 1]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(names, np.array([len(k) for k in kept], np.int64))),
+                 _signed(np.concatenate([np.zeros(0, np.uint64), *kept]))], ["set_id", "key"])
+
+    return sets.select("set_id", "shingles").mapInArrow(keys, "set_id long, key long")
+
+
+def _visits(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """``set_id, block``: earlier blocks that hold one of a set's keys in a set of another component.
+
+    ``known`` has the block and the component of each set.  A group of near copies that already is
+    one component causes no visits, however large it is.
+    """
+    held = keys.join(known, "set_id")
     where = (held.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .groupBy("key").agg(F.collect_list(F.struct("block", "low", "high")).alias("blocks"),
                                  F.min("low").alias("low"), F.max("high").alias("high"))
              .where((F.col("low") < F.col("high")) & (F.size("blocks") > 1)).select("key", "blocks"))
     strange = F.filter("blocks", lambda b: (b.block < F.col("block")) & ((b.low != F.col("root")) | (b.high != F.col("root"))))
     return (held.join(where, "key").select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block"))
-            .groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("shared"))
-            .join(signed.groupBy("set_id").agg(F.min("agree").alias("agree")), "set_id")
-            .where("shared >= agree").select("set_id", "block"))
+            .distinct())
 
 
 def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of ``set_id`` that connect all similar sets.
 
     At first, sets meet in their own block and in the first block of their group.  What this connects
-    need not meet again: only sets of different components visit each other's blocks.
+    need not meet again.  Sets that still share enough parts with other components visit each other's
+    blocks if they also share one of their rarest shingles.
     """
     parts = _shared_parts(signed).checkpoint()
     homes = parts.select("set_id", "home").distinct()
@@ -237,17 +298,20 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     number = F.pmod(F.xxhash64("set_id"), F.col("n"))
     placed = homes.join(blocks, "home").select("set_id", F.xxhash64("home", number).alias("block"),
                                                F.xxhash64("home", F.lit(0).cast("long")).alias("first")).checkpoint()
-    near = _open_blocks(docs, signed, placed.select("set_id", "block"),
+    near = _open_blocks(lambda rows: _shingles(docs, signed, rows, size), placed.select("set_id", "block"),
                         placed.where("block != first").select("set_id", F.col("first").alias("block")),
-                        size, percent, inside=True)
+                        percent, inside=True)
     roots = connected_components(near)
     known = (placed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "block", F.coalesce("root", "set_id").alias("root")).checkpoint())
-    visits = _visits(parts, known, signed).checkpoint()
     linked = known.where("set_id != root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    if visits.isEmpty():
+    strangers = _strangers(parts, known, signed).checkpoint()
+    if strangers.isEmpty():
         return linked
-    return linked.union(_open_blocks(docs, signed, known.select("set_id", "block"), visits, size, percent, inside=False))
+    sets = _shingles(docs, signed, strangers, size).join(strangers, "set_id", "left_semi").checkpoint()
+    visits = _visits(rarest(sets, percent), known).checkpoint()
+    return linked.union(_open_blocks(lambda rows: sets, known.join(strangers, "set_id", "left_semi").select("set_id", "block"),
+                                     visits, percent, inside=False))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
