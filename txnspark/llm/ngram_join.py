@@ -269,19 +269,37 @@ def rarest(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("set_id", "shingles").mapInArrow(keys, "set_id long, key long")
 
 
+def _place(keys: DataFrame) -> DataFrame:
+    """``set_id, block``: sets with a common key lie together, so a key that many sets have fills few blocks.
+
+    A set goes to the commonest of its keys.  One without any meets nobody and is left out.
+    """
+    often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    home = keys.join(often, "key").groupBy("set_id").agg(F.max(F.struct("n", "key")).key.alias("home"))
+    blocks = home.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"))
+    return home.join(blocks, "home").select(
+        "set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("n"))).alias("block"))
+
+
 def _visits(keys: DataFrame, known: DataFrame) -> DataFrame:
     """``set_id, block``: earlier blocks that hold one of a set's keys in a set of another component.
 
     ``known`` has the block and the component of each set.  A group of near copies that already is
-    one component causes no visits, however large it is.
+    one component causes no visits, however large it is.  Keys from one passage are mostly held by the
+    same blocks; a set looks at such a list of blocks once, not once for each key.
     """
     held = keys.join(known, "set_id")
-    where = (held.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .groupBy("key").agg(F.collect_list(F.struct("block", "low", "high")).alias("blocks"),
-                                 F.min("low").alias("low"), F.max("high").alias("high"))
-             .where((F.col("low") < F.col("high")) & (F.size("blocks") > 1)).select("key", "blocks"))
-    strange = F.filter("blocks", lambda b: (b.block < F.col("block")) & ((b.low != F.col("root")) | (b.high != F.col("root"))))
-    return (held.join(where, "key").select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block"))
+    # The only component that has the key in this block, or null if there are several.
+    only = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only")
+    where = (held.groupBy("key", "block").agg(only)
+             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("block", "only"))).alias("blocks"))
+             .where(F.size("blocks") > 1)
+             .where(F.exists("blocks", lambda b: b.only.isNull() | (b.only != F.col("blocks")[0].only)))
+             .withColumn("list", F.xxhash64("blocks")).checkpoint())
+    lists = where.groupBy("list").agg(F.first("blocks").alias("blocks"))
+    strange = F.filter("blocks", lambda b: (b.block < F.col("block")) & (b.only.isNull() | (b.only != F.col("root"))))
+    return (held.join(where.select("key", "list"), "key").select("set_id", "block", "root", "list").distinct()
+            .join(lists, "list").select("set_id", F.explode(F.transform(strange, lambda b: b.block)).alias("block"))
             .distinct())
 
 
@@ -289,8 +307,8 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     """Pairs ``a, b`` of ``set_id`` that connect all similar sets.
 
     At first, sets meet in their own block and in the first block of their group.  What this connects
-    need not meet again.  Sets that still share enough parts with other components visit each other's
-    blocks if they also share one of their rarest shingles.
+    need not meet again.  Sets that still share enough parts with other components are placed anew by
+    their rarest shingles, and visit each other's blocks if they share one of these.
     """
     parts = _shared_parts(signed).checkpoint()
     homes = parts.select("set_id", "home").distinct()
@@ -309,9 +327,10 @@ def similar_sets(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     if strangers.isEmpty():
         return linked
     sets = _shingles(docs, signed, strangers, size).join(strangers, "set_id", "left_semi").checkpoint()
-    visits = _visits(rarest(sets, percent), known).checkpoint()
-    return linked.union(_open_blocks(lambda rows: sets, known.join(strangers, "set_id", "left_semi").select("set_id", "block"),
-                                     visits, percent, inside=False))
+    keys = rarest(sets, percent).checkpoint()
+    again = _place(keys).checkpoint()
+    visits = _visits(keys, again.join(known.select("set_id", "root"), "set_id")).checkpoint()
+    return linked.union(_open_blocks(lambda rows: sets, again, visits, percent, inside=True))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
