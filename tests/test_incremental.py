@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import sqlcheck
@@ -107,25 +108,42 @@ def test_question_stream_in_several_batches_equals_batch_search(spark):
     assert log.count() == got.select("question_id").distinct().count()
 
 
-def test_upload_stream_resumes_as_files_land(spark, tmp_path):
+def test_upload_stream_resumes_as_files_land(spark, tmp_path, monkeypatch):
+    """Files that land in reverse order, and a run that stops within a batch, end in the folder ingest's rows."""
     from tests.test_ingest import FILES, content
     from txnspark.plans import ingest as I
-    from txnspark.sources import statements as ST
     from txnspark.streaming import files as SF
 
-    landing = tmp_path / "landing"
-    root = str(tmp_path / "stream")
-    ids = sorted(FILES)
-    half = len(ids) // 2
-    for group in (ids[:half], ids[half:]):
-        for fid in group:
-            p = landing / FILES[fid][0]
-            p.parent.mkdir(parents=True, exist_ok=True)
-            p.write_bytes(content(fid))
-        SF.run_upload_stream(spark, str(landing), root, max_files_per_trigger=3)
-    got = spark.read.parquet(f"{root}/transactions").select(*I.TX_COLUMNS)
-    want = I.ingest_files_strict(ST.files_from_folder(spark, str(landing)), str(tmp_path / "batch"))
+    landing, root = tmp_path / "landing", str(tmp_path / "stream")
+    names = {**{path: content(fid) for fid, (path, _) in FILES.items()},
+             "uploads/acct-3/.first.csv": content(1), "uploads/acct-3/second.csv": content(1)}
+    ordered = sorted(names, reverse=True)
+
+    def land(some):
+        for name in some:
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_bytes(names[name])
+
+    def stop(table, path, by, write=SF.INC.overwrite_partitions):
+        if path.endswith("/transactions"):
+            raise RuntimeError("stopped")
+        write(table, path, by)
+
+    land(ordered[:6])
+    SF.run_upload_stream(spark, str(landing), root, files_per_batch=3)
+    land(ordered[6:12])
+    with monkeypatch.context() as patch:
+        patch.setattr(SF.INC, "overwrite_partitions", stop)
+        with pytest.raises(Exception, match="stopped"):
+            SF.run_upload_stream(spark, str(landing), root)
+    land(ordered[12:])
+    got = SF.run_upload_stream(spark, str(landing), root)
+    want = I.ingest_folder(spark, str(landing), str(tmp_path / "batch"))
     assert same_rows(got, want, ("row_seq",))
+    assert got.where("row_seq >= 0").select("row_seq").distinct().count() == want.count()
+    status = [sorted(map(tuple, spark.read.parquet(f"{out}/status").select("path", "status", "n_rows").collect()))
+              for out in (root, tmp_path / "batch")]
+    assert status[0] == status[1] and len(status[0]) == len(names)
 
 
 def test_index_catches_up_after_a_stop_between_its_steps(spark, tmp_path):

@@ -180,17 +180,18 @@ def test_folder_ingest_matches_table_ingest(spark, tmp_path):
         p.parent.mkdir(parents=True, exist_ok=True)
         p.write_bytes(content(fid))
     (tmp_path / "uploads/acct-1/_hidden.csv").write_bytes(b"Date,Description,Amount\n2024-01-01,X,1.00\n")
-    folder = str(tmp_path / "uploads")
-    got = I.ingest_folder(spark, folder, out_path=str(tmp_path / "out_folder"))
-    table = files_df(spark)
+    got = I.ingest_folder(spark, str(tmp_path / "uploads"), out_path=str(tmp_path / "out_folder"))
+    hidden = b"Date,Description,Amount\n2024-01-01,X,1.00\n"
+    table = files_df(spark).union(spark.createDataFrame(
+        [(99, 1, "uploads/acct-1/_hidden.csv", NOW, len(hidden), bytearray(hidden))], FILE_SCHEMA))
     want = I.ingest_files_strict(table, str(tmp_path / "out_table"))
-    cols = ["account_id", "date", "description", "amount", "source_file", "transaction_type"]
-    assert sorted(tuple(r) for r in got.select(cols).collect()) == \
-        sorted(tuple(r) for r in want.select(cols).collect())
+    cols = ["row_seq", "account_id", "record_no", "date", "description", "amount", "source_file", "transaction_type"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+    assert got.where("source_file = 'a.csv'").first().path == "acct-1/a.csv"
     status = {r.path.rsplit("/", 1)[-1]: (r.status, r.error) for r in
               spark.read.parquet(str(tmp_path / "out_folder/status")).collect()}
     assert status["g.csv"][0] == "error"                       # zero bytes: no header record
-    assert status["_hidden.csv"] == ("error", "Failed to parse file: file content could not be read")
+    assert status["_hidden.csv"] == ("loaded", None)
     assert status["a.csv"][0] == "loaded" and status["h.pdf"][0] == "unsupported"
 
 

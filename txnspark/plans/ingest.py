@@ -26,7 +26,7 @@ from txnspark.operators.sequence import number_rows
 from txnspark.plans.ledger import income_expense_label
 from txnspark.session import fresh_folder
 from txnspark.sources import statements as ST
-from txnspark.sources import tables
+from txnspark.sources import tables, uploads
 from txnspark.sources.sinks import read_written, write_partitioned, write_table
 
 TX_DDL = ("row_seq bigint, account_id bigint, file_id bigint, record_no int, date timestamp_ntz, "
@@ -308,10 +308,21 @@ def ingest_statements_strict(spark: SparkSession, tables_dir: str, out_path: str
 
 def ingest_folder(spark: SparkSession, folder: str, out_path: str | None = None,
                   cap: int = ST.DEFAULT_CAP, excel_dates: bool = False) -> DataFrame:
-    """The strict ingest over a folder of uploaded statement files (see
-    :func:`txnspark.sources.statements.files_from_folder`)."""
-    return ingest_files_strict(ST.files_from_folder(spark, folder),
-                               out_path or fresh_folder(spark, "statements"), cap, excel_dates)
+    """The strict ingest over a folder of uploaded statement files.
+
+    Returns the transactions with the ``path`` of their file, relative to the folder.  Every
+    file below the folder gets a status, also hidden and empty ones.
+    """
+    out = out_path or fresh_folder(spark, "statements")
+    files = uploads.number_uploads(uploads.list_uploads(spark, folder))
+    parsed = ST.parse(uploads.with_content(files, folder, cap), cap, excel_dates=excel_dates)
+    return with_paths(store_strict(parsed, files, out, cap), files)
+
+
+def with_paths(transactions: DataFrame, files: DataFrame) -> DataFrame:
+    """Transactions with the ``path`` of their file in place of its ``file_id``."""
+    return transactions.join(files.select("file_id", "path"), "file_id").select(
+        *["path" if c == "file_id" else c for c in TX_COLUMNS])
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -333,8 +344,13 @@ def ingest_files_strict(files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP,
     ``<out>/transactions`` (partitioned by year) and returns the latter.
 
     With ``excel_dates``, numbers in date-formatted workbook cells are dates."""
+    return store_strict(ST.parse(files, cap, excel_dates=excel_dates), files, out, cap)
+
+
+def store_strict(parsed: DataFrame, files: DataFrame, out: str, cap: int = ST.DEFAULT_CAP) -> DataFrame:
+    """Write the status and transaction tables of parsed files; returns the transactions."""
     spark = files.sparkSession
-    parsed = ST.parse(files, cap, excel_dates=excel_dates).checkpoint(eager=True)
+    parsed = parsed.checkpoint(eager=True)
     # The per-file rules feed both the status table and the de-duplication.
     rows = strict_rows(parsed, files).checkpoint(eager=True)
     write_table(status_table(parsed, files, rows, cap), f"{out}/status")

@@ -174,38 +174,3 @@ def headers(parsed: DataFrame) -> DataFrame:
 
 FILE_SCHEMA = ("file_id long, account_id long, path string, modified_at timestamp_ntz, length long, "
                "content binary")
-
-
-def files_from_folder(spark, folder: str) -> DataFrame:
-    """A statement-file table built from a folder of uploaded files.
-
-    Returns the columns of the uploaded-files table: ``file_id`` (a hash of
-    the path), ``account_id`` (from an ``acct-<id>`` folder in the path, else
-    null), ``path``, ``modified_at``, ``length`` and ``content``.  Contents
-    are read by Spark's ``binaryFile`` source.  That source skips zero-byte
-    files and names starting with ``_`` or ``.``, so every file is also
-    listed through the cluster file system (paths and sizes only).  Skipped
-    empty files get empty content and skipped hidden files no content, so
-    each still receives a status.
-    """
-    sc = spark.sparkContext
-    root = sc._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    listed = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
-        listed.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    meta = spark.createDataFrame(listed, "path string, length long, mtime long")
-    contents = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-                .select("path", "content"))
-    joined = meta.join(contents, "path", "left")
-    return joined.select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", r"acct-([0-9]+)", 1).try_cast("long").alias("account_id"),
-        "path",
-        F.to_timestamp_ntz(F.from_unixtime(F.col("mtime") / 1000)).alias("modified_at"),
-        "length",
-        F.when(F.col("content").isNotNull(), F.col("content"))
-        .when(F.col("length") == 0, F.lit(b"").cast("binary")).alias("content"),
-    )
