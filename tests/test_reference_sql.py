@@ -7,7 +7,8 @@ import pytest
 from tests import sqlcheck
 
 MODULES = ["plans.ledger", "plans.categories", "plans.dashboard", "plans.lines", "plans.search",
-           "plans.reports", "plans.ingest", "plans.upsert", "plans.recurring", "streaming.ledger", "streaming.questions"]
+           "plans.reports", "plans.ingest", "plans.upsert", "plans.recurring", "plans.rollup",
+           "streaming.ledger", "streaming.questions"]
 
 
 def _cases():

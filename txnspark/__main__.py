@@ -17,12 +17,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from txnspark.plans import (categories, dashboard, dashboard_refresh, encoded_search, ingest, ledger,
-                            lines, recurring, reports, search, upsert)
+                            lines, recurring, reports, rollup, search, upsert)
 from txnspark.streaming import files, questions
 from txnspark.streaming import ledger as stream_ledger
 
 MODULES = [ledger, categories, dashboard, dashboard_refresh, lines, recurring, ingest, search,
-           encoded_search, reports, upsert, stream_ledger, files, questions]
+           encoded_search, reports, rollup, upsert, stream_ledger, files, questions]
 # Building blocks with the job signature that are inputs to jobs, not jobs.
 HELPERS = {"categorized", "encoder_of", "indexed", "ledger_frame", "loaded_frame", "parsed_files", "posting_dates"}
 

@@ -23,13 +23,13 @@ from txnspark.sources import tables, versions
 from txnspark.sources.sinks import append_table, read_written
 
 
-def _last_cutoff(spark, path: str):
+def last_cutoff(spark, path: str):
     if not path_exists(spark, f"{path}/_cutoffs"):
         return None
     return spark.read.parquet(f"{path}/_cutoffs").agg(F.max("cutoff").alias("c")).first()["c"]
 
 
-def _record_cutoff(spark, path: str, cutoff) -> None:
+def record_cutoff(spark, path: str, cutoff) -> None:
     append_table(spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz"), f"{path}/_cutoffs")
 
 
@@ -42,17 +42,17 @@ def upsert_ledger(lines: DataFrame, table_path: str, cutoff) -> None:
     """Apply lines with ``ingested_at <= cutoff`` not applied yet."""
     spark = lines.sparkSession
     table_path = versions.current(spark, table_path)
-    prev = _last_cutoff(spark, table_path)
+    prev = last_cutoff(spark, table_path)
     delta = lines.where(_window("ingested_at", prev, cutoff))
     tag = f"upsert-{_tag(cutoff)}"
     parts = INC.stage_lines(delta, f"{table_path}/_raw", tag)
     if not parts.isEmpty():
         INC.rebuild_ledger_partitions(spark, f"{table_path}/_raw", table_path, parts)
     if prev is None or cutoff > prev:
-        _record_cutoff(spark, table_path, cutoff)
+        record_cutoff(spark, table_path, cutoff)
 
 
-def _touched_since(spark, table_path: str, prev) -> DataFrame:
+def touched_since(spark, table_path: str, prev) -> DataFrame:
     """(month, bucket) pairs of the ledger that lines applied after ``prev`` touched.
 
     The raw store's folders name the batch, in the order of the cutoffs, so only
@@ -94,12 +94,12 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff)
     since the cutoff that the index was last brought to."""
     spark = vectors.sparkSession
     ledger_path = versions.current(spark, ledger_path)
-    prev = _last_cutoff(spark, index_path)
+    prev = last_cutoff(spark, index_path)
     usable = vectors.where(F.col("embedding").isNotNull() & (F.col("embedded_at") <= F.lit(cutoff).cast("timestamp_ntz")))
     fresh = usable.where(_window("embedded_at", prev, cutoff)).select("line_id")
     ledger_all = read_written(spark, ledger_path, f"{LEDGER_DDL}, {INC.PART_DDL}")
     by_vector = ledger_all.join(fresh, "line_id", "left_semi").select(*INC.PART).distinct()
-    parts = _touched_since(spark, ledger_path, prev).unionByName(by_vector).distinct().checkpoint(eager=True)
+    parts = touched_since(spark, ledger_path, prev).unionByName(by_vector).distinct().checkpoint(eager=True)
     if not parts.isEmpty():
         t = INC.read_partitions(spark, ledger_path, parts)
         rows = t.select(*record_columns(), document(t).alias("document"), *INC.PART)
@@ -112,7 +112,7 @@ def upsert_index(ledger_path: str, vectors: DataFrame, index_path: str, cutoff)
         INC.overwrite_partitions(idx.select(*INDEX_COLUMNS, *INC.PART).unionByName(marker),
                                  index_path, INC.PART)
     if prev is None or cutoff > prev:
-        _record_cutoff(spark, index_path, cutoff)
+        record_cutoff(spark, index_path, cutoff)
 
 
 def read_upserted_index(spark, index_path: str) -> DataFrame:
