@@ -2,6 +2,7 @@
 
 import xml.etree.ElementTree as ET
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tests import sqlcheck
 from txnspark.functions.dates import parse_date
 from txnspark.plans import categories, reports
 from txnspark.plans.ledger import standardize_feed_strict
+from txnspark.sources import statements
 from txnspark.sources.statements import parse_file
 from txnspark.sources.xlsx import _text
 from txnspark.streaming.ledger import ledger_stream
@@ -50,3 +52,13 @@ def test_stream_reads_a_table_of_part_files(spark, tmp_path):
     columns = ["line_id", "date", "description", "amount"]
     assert got.count() == want.count() > 0
     assert got.select(columns).exceptAll(want.select(columns)).isEmpty()
+
+
+def test_records_of_many_small_files_leave_in_bounded_batches():
+    # Made-up statement lines.
+    content = b"Date,Memo,Amount\n" + b"2024-02-01,shop,1.50\n" * 500
+    files = pd.DataFrame({"file_id": range(200), "content": [content] * 200, "reader": "csv"})
+    batches = list(statements._parse_batches([files]))
+    assert max(map(len, batches)) <= statements.CELLS_PER_BATCH // 4
+    rows = pd.concat(batches)
+    assert list(zip(rows.file_id, rows.record_no)) == [(f, r) for f in range(200) for r in range(501)]
