@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests import sqlcheck
 from txnspark.functions.dates import parse_date
-from txnspark.plans import categories, reports
+from txnspark.plans import categories, ingest, reports
 from txnspark.plans.ledger import standardize_feed_strict
-from txnspark.sources import statements
+from txnspark.sources import statements, uploads
 from txnspark.sources.statements import parse_file
 from txnspark.sources.xlsx import _text
 from txnspark.streaming.ledger import ledger_stream
@@ -62,3 +62,15 @@ def test_records_of_many_small_files_leave_in_bounded_batches():
     assert max(map(len, batches)) <= statements.CELLS_PER_BATCH // 4
     rows = pd.concat(batches)
     assert list(zip(rows.file_id, rows.record_no)) == [(f, r) for f in range(200) for r in range(501)]
+
+
+def test_records_of_an_upload_folder_are_not_broadcast(spark, tmp_path):
+    # A made-up statement.
+    (tmp_path / "a.csv").write_text("Date,Description,Amount\n2024-02-01,shop,1.50\n")
+    files = uploads.number_uploads(uploads.list_uploads(spark, str(tmp_path)))
+    parsed = statements.parse(uploads.with_content(files, str(tmp_path))).checkpoint()
+    rows = ingest.strict_rows(parsed, files)
+    assert rows.count() == 1
+    for joined in (rows, ingest.status_table(parsed, files, rows), ingest.with_paths(ingest.finish_strict(rows), files)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "BroadcastHashJoin [file_id" not in plan
