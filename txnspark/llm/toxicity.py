@@ -58,6 +58,9 @@ class FactorizationMachine:
     def __init__(self, bias: float, weights: np.ndarray):
         #: One row for each term: its own weight, then its vector.
         self.bias, self.weights = bias, weights
+        known = weights[:, 1] != 0
+        self._terms = np.column_stack([known, weights, np.square(weights[:, 1:]).sum(1)]).astype(np.float32)
+        self._terms[~known] = 0
         self._words = Memo(self._word, limit=100_000)
 
     def __getstate__(self) -> dict:
@@ -66,17 +69,18 @@ class FactorizationMachine:
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
-    def _word(self, word: str) -> np.ndarray:
-        """What a word adds: known terms, sums of weights and vectors, squares of the vectors."""
-        own = self.weights[word_terms(word)]
-        own = own[own[:, 1] != 0]
-        return np.concatenate([[len(own)], own.sum(0), [np.square(own[:, 1:]).sum()]]).astype(np.float32)
+    def _word(self, word: str) -> bytes:
+        """What a word adds: known terms, sums of weights and vectors, squares of the vectors.
+
+        As bytes, the words of a text join into one array faster than arrays do."""
+        return np.add.reduce(self._terms[word_terms(word)], axis=0).tobytes()
 
     def score(self, text: bytes) -> float:
         words = text_words(text)
         total = np.zeros(FACTORS + 3)
         for at in range(0, len(words), 10_000):
-            total += np.sum([self._words[w] for w in words[at:at + 10_000]], axis=0, dtype=np.float64)
+            added = b"".join(map(self._words.__getitem__, words[at:at + 10_000]))
+            total += np.frombuffer(added, np.float32).reshape(-1, len(total)).sum(axis=0, dtype=np.float64)
         n = max(total[0], 1)
         pairs = (np.square(total[2:-1]).sum() - total[-1]) / 2
         return float(1 / (1 + np.exp(-np.clip(self.bias + total[1] * scale(n) + pairs * scale(n) ** 2, -30, 30))))
