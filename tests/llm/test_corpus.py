@@ -334,3 +334,16 @@ def test_odd_and_empty_tables(spark, docs, rows, empty):
     text = pd.Series([r.text for r in sentencepiece_codec.decode_ids(
         sentencepiece_codec.encode_texts(docs, codec), codec).collect()])
     assert sorted(text) == sorted((t or "") for _, t, *_ in rows)
+
+
+@pytest.mark.parametrize("n", [0, 45, 46, 47, 300])
+def test_smallest_hashes_of_all_stretches(n):
+    hashes = np.random.default_rng(n).integers(0, 1 << 63, (4, n), np.uint64)
+    runs = substring_dedup._minima(hashes, 46)
+    want = np.array([[row[i:i + 46].min() for i in range(n - 45)] for row in hashes]).reshape(4, -1)
+    assert list(zip(*runs)) == [(r, i, v) for r, row in enumerate(want) for i, v in enumerate(row)
+                                if not i or v != row[i - 1]]
+    pair, start, key, *_ = substring_dedup._joint(*runs)
+    both = [(p, i) for p, (a, b) in enumerate(substring_dedup.PAIRS) for i in range(want.shape[1])
+            if not i or (want[[a, b], i] != want[[a, b], i - 1]).any()]
+    assert list(zip(pair, start)) == both and len(set(key.tolist())) == len(both)
