@@ -48,7 +48,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text``: each document's token ids and the text they decode to."""
     codec = Codec.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return decode_ids(encode_texts(docs, codec), codec).select(
+    # A stage for each step: in one stage, every task would keep two Python workers with the vocabulary.
+    return decode_ids(encode_texts(docs, codec).checkpoint(), codec).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
