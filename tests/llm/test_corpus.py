@@ -150,6 +150,33 @@ def test_near_copies_whose_sentences_stand_alone_earlier(spark):
     assert len(found & pairs) >= 0.9 * len(pairs)
 
 
+def test_no_near_copy_is_missed(spark):
+    """Made-up passages of 50 to 61 words with one word changed; earlier documents quote each sentence of them."""
+    rows, want = [], {}
+    for n in range(72):
+        size, at = 50 + n % 12, n * 100
+        passage = words(size, 9000 + n)
+        rows += [(at + k, f"{prose(40, at + k)} {' '.join(passage[k * 10:k * 10 + 12])} {prose(40, at + k + 9000)}")
+                 for k in range(5)]
+        rows += [(at + 10, f"{prose(50, at + 10)} {' '.join(passage[:size - 15])}")]
+        changed = [*passage[:n % size], "zzz", *passage[n % size + 1:]]
+        rows += [(at + 50, f"{prose(50, at + 50)} {' '.join(passage)}"), (at + 60, f"{' '.join(changed)} {prose(50, at + 60)}")]
+        want[at + 60] = at + 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {(r.doc_id, r.match_id) for r in substring_dedup.shared_passages(docs).collect()}
+    assert set(want.items()) <= found
+
+
+def test_rarest_shingles_meet_every_near_copy():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        counts = rng.integers(0, 40, 90) * (rng.random(90) > 0.08)
+        at = substring_dedup.rarest_shingles(counts, 46, 9)
+        for start in np.flatnonzero(substring_dedup.open_stretches(counts == 0, 46, 9)):
+            inside = at[(at >= start) & (at < start + 46)]
+            assert len(inside) + (counts[start:start + 46] == 0).sum() > 9
+
+
 def test_compact_windows_cover_every_stretch():
     rng = random.Random(3)
     for _ in range(40):
