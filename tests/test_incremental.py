@@ -200,3 +200,40 @@ def test_compaction_keeps_the_rows(spark, tmp_path, monkeypatch):
     assert same_rows(compact_table(spark, path), INC.read_ledger(spark, plain), ())
     assert same_rows(compact_table(spark, path), LG.ledger_frame(spark, sqlcheck.data_dir("odd")))
     assert compact_table(spark, str(tmp_path / "none")).count() == 0
+
+
+def few_lines(spark):
+    """Two lines of one account and month that arrive on two days."""
+    return spark.sql("""
+        SELECT line_id, 5L AS account_id, 'a.csv' AS source_file, TIMESTAMP_NTZ '2024-01-02' AS posted_at, description,
+               CAST(3.50 AS DECIMAL(18,2)) AS amount, CAST(arrived AS TIMESTAMP_NTZ) AS ingested_at
+        FROM VALUES (1L, 'coffee', '2024-02-01'), (2L, 'tea', '2024-03-01') AS t(line_id, description, arrived)""")
+
+
+def test_upsert_that_stopped_before_a_compaction_is_run_again(spark, tmp_path, monkeypatch):
+    """The lines of earlier upserts stay, though the stopped one is run again on the compacted table."""
+    import pytest
+
+    from txnspark.plans.compaction import compact_table
+
+    lines, path = few_lines(spark), str(tmp_path / "ledger")
+    first, last = sorted(r.ingested_at for r in lines.collect())
+    U.upsert_ledger(lines, path, first)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(U, "record_cutoff", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            U.upsert_ledger(lines, path, last)
+    assert sorted(r.line_id for r in compact_table(spark, path).collect()) == [1, 2]
+    U.upsert_ledger(lines, path, last)
+    assert sorted(r.line_id for r in INC.read_ledger(spark, path).collect()) == [1, 2]
+
+
+def test_compaction_of_a_table_without_lines(spark, tmp_path):
+    from txnspark.plans.compaction import compact_table
+
+    lines, path = few_lines(spark), str(tmp_path / "ledger")
+    first, last = sorted(r.ingested_at for r in lines.collect())
+    U.upsert_ledger(lines.where("false"), path, first)
+    assert compact_table(spark, path).count() == 0 and compact_table(spark, path).count() == 0
+    U.upsert_ledger(lines, path, last)
+    assert [r.line_id for r in INC.read_ledger(spark, path).collect()] == [2]

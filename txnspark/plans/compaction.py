@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnspark.operators import incremental as INC
 from txnspark.operators import ledger as L
+from txnspark.plans.upsert import _tag, last_cutoff
 from txnspark.sources import versions
 from txnspark.sources.sinks import read_written
 
@@ -19,12 +20,14 @@ def compact_table(spark: SparkSession, table_path: str) -> DataFrame:
     new version, and a run that stops early can just be repeated.  Don't run it during an upsert.
     """
     old = versions.current(spark, table_path)
+    cutoff = last_cutoff(spark, old)
+    if cutoff is None:
+        return INC.read_ledger(spark, table_path)
     new = versions.next_version(spark, table_path)
     raw = read_written(spark, f"{old}/_raw", f"{INC.RAW_DDL}, {INC.PART_DDL}, batch string")
-    # An index that is behind compares batch names; the latest one makes it look at every line again.
-    latest = raw.agg(F.max("batch")).first()[0]
-    if latest is None:
-        return INC.read_ledger(spark, table_path)
+    # An index that is behind compares batch names; that of the last finished upsert makes it look at every line again.
+    # An upsert that stopped before it was finished is run again under its own name, which must not be taken here.
+    latest = f"upsert-{_tag(cutoff)}"
     kept = L.dedupe(raw).select(*INC.RAW_COLUMNS, *INC.partition_columns("posted_at"), F.lit(latest).alias("batch"))
     INC.overwrite_partitions(kept, f"{new}/_raw", [*INC.PART, "batch"])
     rows = read_written(spark, old, f"{L.LEDGER_DDL}, {INC.PART_DDL}")
